@@ -136,7 +136,7 @@ SELECT op_opportunity, product_code, line_id, upload_date, stage FROM (
 """
 
 NEVER_OPENED_OPPORTUNITIES_SQL = EXPORT_CTES + """
-SELECT op_opportunity, count(DISTINCT line_id) AS n_lines, arg_min(stage, (line_id, stage IS NULL, stage)) AS first_stage
+SELECT op_opportunity, count(DISTINCT line_id) AS n_lines, arg_min({'s': stage}, (line_id, stage IS NULL, stage)).s AS first_stage
 FROM attached GROUP BY op_opportunity
 HAVING NOT bool_or(NOT coalesce(stage IN ('Won', 'Lost'), false))
 """
