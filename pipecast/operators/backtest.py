@@ -46,14 +46,15 @@ def stage_rule_scores(labelled: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def forecast_rows(
-    df: DataFrame, amount: F.Column, days: F.Column, series: str, all_series: Sequence[str]
+    df: DataFrame, amount: F.Column, days: F.Column, series: str, all_series: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Rows (upload_date, month, <series>...) placing ``amount`` at u + days; rows
-    where the amount or the days are null add nothing."""
+    """Rows (by..., upload_date, month, <series>...) placing ``amount`` at u + days;
+    rows where the amount or the days are null add nothing."""
     return (
-        df.select("upload_date", amount.cast("double").alias("_amount"), days.alias("_days"))
+        df.select(*by, "upload_date", amount.cast("double").alias("_amount"), days.alias("_days"))
         .filter(F.col("_amount").isNotNull() & F.col("_days").isNotNull())
         .select(
+            *by,
             "upload_date",
             month_start(F.date_add("upload_date", F.col("_days"))).alias("month"),
             *[
@@ -76,20 +77,21 @@ def stage_rule_forecast(scored: DataFrame) -> DataFrame:
     )
 
 
-def cohort_actuals(labelled: DataFrame, won: DataFrame) -> DataFrame:
+def cohort_actuals(labelled: DataFrame, won: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per upload date, the won-ledger rows of the opportunities labelled at that date,
     with no condition on dates: wins before u count, repeated Won weeks each count."""
-    cohort = labelled.select("upload_date", "opportunity_name").distinct()
+    cohort = labelled.select(*by, "upload_date", "opportunity_name").distinct()
     ledger = won.select(
         "opportunity_name", F.col("upload_date").alias("won_upload_date"), "volume"
     )
     return cohort.join(ledger, "opportunity_name").select(
-        "upload_date", "opportunity_name", "won_upload_date", "volume"
+        *by, "upload_date", "opportunity_name", "won_upload_date", "volume"
     )
 
 
-def actual_rows(actuals: DataFrame, series: Sequence[str]) -> DataFrame:
+def actual_rows(actuals: DataFrame, series: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     return actuals.select(
+        *by,
         "upload_date",
         month_start("won_upload_date").alias("month"),
         *[F.lit(None).cast("double").alias(s) for s in series],
@@ -97,32 +99,37 @@ def actual_rows(actuals: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def revenue_by_month(forecasts: DataFrame, actuals: DataFrame, series: Sequence[str]) -> DataFrame:
+def revenue_by_month(
+    forecasts: DataFrame, actuals: DataFrame, series: Sequence[str], by: Sequence[str] = ()
+) -> DataFrame:
     """Sum each forecast series and the actuals per (upload_date, month); a month
     appears when any row falls in it, and a side without rows sums to 0."""
-    rows = forecasts.unionByName(actual_rows(actuals, series))
-    return rows.groupBy("upload_date", "month").agg(
+    rows = forecasts.unionByName(actual_rows(actuals, series, by))
+    return rows.groupBy(*by, "upload_date", "month").agg(
         *[F.coalesce(F.sum(s), F.lit(0.0)).alias(s) for s in series],
         F.coalesce(F.sum("actual"), F.lit(0).cast(ACTUAL_TYPE)).cast(ACTUAL_TYPE).alias("actual"),
     )
 
 
-def revenue_by_quarter(monthly: DataFrame, series: Sequence[str], cfg: BacktestConfig = BacktestConfig()) -> DataFrame:
+def revenue_by_quarter(
+    monthly: DataFrame, series: Sequence[str], cfg: BacktestConfig = BacktestConfig(), by: Sequence[str] = ()
+) -> DataFrame:
     """Sum months into fiscal quarters; every quarter from an upload date's first to
     its last appears, empty ones as 0."""
     end = cfg.fiscal_year_end_month
     with_q = monthly.withColumn("_q", fiscal_quarter_index("month", end))
-    sums = with_q.groupBy("upload_date", "_q").agg(
+    sums = with_q.groupBy(*by, "upload_date", "_q").agg(
         *[F.sum(s).alias(s) for s in series], F.sum("actual").alias("actual")
     )
     grid = (
-        with_q.groupBy("upload_date")
+        with_q.groupBy(*by, "upload_date")
         .agg(F.min("_q").alias("_lo"), F.max("_q").alias("_hi"))
-        .select("upload_date", F.explode(F.sequence("_lo", "_hi")).alias("_q"))
+        .select(*by, "upload_date", F.explode(F.sequence("_lo", "_hi")).alias("_q"))
     )
-    quarters = grid.join(sums, ["upload_date", "_q"], "left")
+    quarters = grid.join(sums, [*by, "upload_date", "_q"], "left")
     start = quarter_start_from_index("_q", end)
     return quarters.select(
+        *by,
         "upload_date",
         fiscal_year(start, end).alias("fiscal_year"),
         fiscal_quarter_number(start, end).alias("fiscal_quarter"),
@@ -132,9 +139,9 @@ def revenue_by_quarter(monthly: DataFrame, series: Sequence[str], cfg: BacktestC
     )
 
 
-def _errors(df: DataFrame, series: Sequence[str], prefix: str, count_name: str) -> DataFrame:
+def _errors(df: DataFrame, series: Sequence[str], prefix: str, count_name: str, by: Sequence[str] = ()) -> DataFrame:
     actual = F.col("actual").cast("double")
-    return df.groupBy("upload_date").agg(
+    return df.groupBy(*by, "upload_date").agg(
         *[F.avg(F.abs(actual - F.col(s))).alias(f"{prefix}_{s}") for s in series],
         F.count(F.lit(1)).cast("int").alias(count_name),
     )
@@ -145,13 +152,15 @@ def backtest_errors(
     monthly: DataFrame,
     quarterly: DataFrame,
     series: Sequence[str],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """Per upload date: mean absolute error of each series by month and by quarter."""
-    m = _errors(monthly, series, "monthly_mae", "n_months")
-    q = _errors(quarterly, series, "quarterly_mae", "n_quarters")
+    m = _errors(monthly, series, "monthly_mae", "n_months", by)
+    q = _errors(quarterly, series, "quarterly_mae", "n_quarters", by)
+    keys = [*by, "upload_date"]
     return (
-        cohort_dates.join(m, "upload_date", "left")
-        .join(q, "upload_date", "left")
+        cohort_dates.join(m, keys, "left")
+        .join(q, keys, "left")
         .fillna(0, subset=["n_months", "n_quarters"])
     )
 
