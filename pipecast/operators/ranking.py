@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecast.operators.joins import broadcast_if_small
+from pipecast.session import checkpoint_root
 
 
 def _default_ranges(df: DataFrame) -> int:
@@ -36,8 +37,14 @@ def ordered_running_totals(
     """
     n_ranges = n_ranges or _default_ranges(df)
     group_cols = [F.col(g) for g in group_by]
-    ranged = df.repartitionByRange(n_ranges, *group_cols, *order_by).withColumn(
-        "_range", F.spark_partition_id()
+    # Range bounds come from a sample, and a recomputed sample may differ, so the
+    # range assignment is checkpointed once and both the totals and the final
+    # window read that one copy.
+    checkpoint_root(df.sparkSession)
+    ranged = (
+        df.repartitionByRange(n_ranges, *group_cols, *order_by)
+        .withColumn("_range", F.spark_partition_id())
+        .checkpoint(eager=True)
     )
     totals = ranged.groupBy("_range", *group_by).agg(
         F.count(F.lit(1)).alias("_n"), *[F.sum(c).alias(f"_t_{c}") for c in sum_cols]

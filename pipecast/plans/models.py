@@ -142,3 +142,96 @@ def model_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.unionByName(m).groupBy("month").agg(
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in ("guessed", "weighted", "unweighted")]
     )
+
+
+def fit_mlp_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neural win classifier with the default settings (layers 100, 80, 60; relu;
+    adam; L2 1e-4; early stopping) scored on the test rows; weights are saved."""
+    from pipecast.ml import neural
+
+    data = _prepared(spark, data_dir, "fit_mlp_win_model")
+    spec = neural.NetworkSpec()
+    fitted = neural.fit_networks(data.train, [spec])
+    pairs = [(spec.name, fitted[0])]
+    neural.save_networks(spark, pairs, f"{data.base}/network")
+    scores = neural.score_networks(data.test, pairs)
+    out = data.test.select("row_id", "opportunity_name", "upload_date", "label").join(scores, "row_id")
+    return out.select(
+        "opportunity_name", "upload_date", "label", "probability",
+        (F.col("probability") > 0.5).cast("int").alias("prediction"),
+    )
+
+
+def _grid_leaderboard(data: fc.PreparedData, days: fc.DaysModel, won: DataFrame) -> DataFrame:
+    from pipecast.ml import grid
+
+    nn = grid.network_grid()
+    lr = grid.logistic_grid()
+    scores = grid.grid_scores(data, nn, lr)
+    forecasts = write_table(grid.grid_forecasts(data, days, scores), f"{data.base}/grid_forecasts")
+    board = fc.leaderboard(forecasts, won)
+    entries = grid.entries_table(data.rows.sparkSession, [e for e, _ in nn] + [e for e, _, _ in lr])
+    return write_table(entries.join(board, "model_id", "left"), f"{data.base}/leaderboard")
+
+
+def grid_search_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the 48 networks and 50 logistic entries against one shared days forest
+    and write one leaderboard row of metrics per grid entry."""
+    data = _prepared(spark, data_dir, "grid_search_leaderboard")
+    days = fc.fit_days_model(data)
+    return _grid_leaderboard(data, days, snap.won_ledger(rollup(spark, data_dir)))
+
+
+def best_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per family, the entries with the highest AUC and the lowest weighted and
+    unweighted quarterly revenue error (earlier entries win ties)."""
+    from pipecast.ml import grid
+
+    return grid.best_models(grid_search_leaderboard(spark, data_dir))
+
+
+def _stage_rule_row(data: fc.PreparedData, won: DataFrame) -> DataFrame:
+    """The stage rule evaluated like a model on the same test rows."""
+    from pipecast.functions import default_days, stage_probability
+
+    test = data.test.select(
+        F.lit("stage_rule").alias("model_id"), "row_id", "opportunity_name", "upload_date", "label",
+        "time_diff_to_close", "stage", "volume", stage_probability("stage").alias("stage_probability"),
+        "expected_closing",
+    )
+    rows = test.select(
+        "*", F.col("stage_probability").alias("probability"),
+        (F.col("stage_probability") >= 0.5).cast("int").alias("prediction"),
+        default_days("stage").alias("predicted_days"),
+    )
+    return fc.leaderboard(rows, won).withColumn("family", F.lit("stage_rule")).withColumn("grid_pos", F.lit(0)).withColumn(
+        "description", F.lit("Stage rule of thumb")
+    )
+
+
+def run_forecast_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study for both datasets (the generated snapshot file and the cleaned
+    export), each with its own forest settings: prepare features, fit the days
+    forest, evaluate the stage rule, search the grid and write the results
+    partitioned by dataset. Returns the best entries per dataset and family."""
+    from pipecast.ml import grid
+    from pipecast.plans.export import cleaned_export_table
+
+    out_dir = new_work_path(spark, "run_forecast_study")
+    datasets = {
+        "generated": (rollup(spark, data_dir), fc.GENERATED_FOREST),
+        "export": (snap.rollup_snapshots(cleaned_export_table(spark, data_dir)), fc.EXPORT_FOREST),
+    }
+    boards, bests = [], []
+    for name, (rolled, settings) in datasets.items():
+        labelled = snap.labelled_open_rows(snap.annotate_history(rolled), keep_product_counts=True)
+        data = fc.prepare(labelled, f"{out_dir}/work/{name}")
+        days = fc.fit_days_model(data, settings=settings)
+        won = snap.won_ledger(rolled)
+        board = _grid_leaderboard(data, days, won)
+        board = board.unionByName(_stage_rule_row(data, won), allowMissingColumns=True)
+        boards.append(board.withColumn("dataset", F.lit(name)))
+        bests.append(grid.best_models(board.filter(F.col("family") != "stage_rule")).withColumn("dataset", F.lit(name)))
+    all_boards = boards[0].unionByName(boards[1])
+    write_table(all_boards, f"{out_dir}/leaderboard", partition_by=["dataset"])
+    return write_table(bests[0].unionByName(bests[1]), f"{out_dir}/best_models", partition_by=["dataset"])
