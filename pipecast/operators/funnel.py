@@ -227,3 +227,30 @@ def stage_entries_by_week(entries: DataFrame) -> DataFrame:
             F.sum("volume").alias("entered_volume"),
         )
     )
+
+
+def stage_dwell_weeks(weekly: DataFrame, tiers: DataFrame) -> DataFrame:
+    """How long deals stay in each open stage before moving on, per segment tier.
+
+    A spell is a run of consecutive weekly snapshots of one opportunity in one
+    stage. Only spells that end in a move to another stage count (the last, still
+    running spell of a deal is left out). Reports the number of completed spells
+    and the mean and median number of weeks per (tier, stage).
+    """
+    w = Window.partitionBy("opportunity_name").orderBy("snapshot_date")
+    changed = (F.col("previous_stage").isNull() | (F.col("previous_stage") != F.col("stage"))).cast("int")
+    spells = weekly.withColumn("_spell", F.sum(changed).over(w))
+    per_spell = spells.groupBy("opportunity_name", "_spell").agg(
+        F.first("stage").alias("stage"), F.count(F.lit(1)).alias("weeks")
+    )
+    last = spells.groupBy("opportunity_name").agg(F.max("_spell").alias("_last"))
+    done = (
+        per_spell.join(last, "opportunity_name")
+        .filter((F.col("_spell") < F.col("_last")) & F.col("stage").isin(*config.OPEN_STAGES))
+        .join(tiers.select("opportunity_name", "tier"), "opportunity_name", "left")
+    )
+    return done.groupBy("tier", "stage").agg(
+        F.count(F.lit(1)).alias("n_spells"),
+        F.avg("weeks").alias("mean_weeks"),
+        F.percentile("weeks", F.lit(0.5)).alias("median_weeks"),
+    )

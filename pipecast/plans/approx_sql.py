@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact parts of :mod:`pipecast.plans.approx`."""
+"""Independent SQL (DuckDB dialect) for the exact parts of :mod:`pipecast.plans.approx`."""
 
 APPROX_ACCOUNT_CONCENTRATION_SQL = """
 WITH c AS (SELECT account, count(*) AS n_lines FROM movement_lines WHERE account IS NOT NULL GROUP BY account),

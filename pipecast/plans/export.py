@@ -74,8 +74,9 @@ def cleaned_export_table(spark: SparkSession, data_dir: str) -> DataFrame:
     names = write_table(
         cleaning.pseudonym_map(cleaning.attach_corrected_stages(lines, stages)), f"{base}/pseudonym_map"
     )
-    clean = write_table(cleaning.clean_export(lines, stages, names), f"{base}/clean_lines")
-    return write_table(cleaning.with_row_label(clean), f"{base}/snapshot_lines")
+    clean = cleaning.clean_export(lines, stages, names)
+    labelled = cleaning.with_row_label(clean, cleaning.stage_rows_bound(stages))
+    return write_table(labelled, f"{base}/snapshot_lines")
 
 
 def clean_crm_export(spark: SparkSession, data_dir: str) -> DataFrame:

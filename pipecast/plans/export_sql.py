@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the export jobs of :mod:`pipecast.plans.export`."""
+"""Independent SQL (DuckDB dialect) for the export jobs of :mod:`pipecast.plans.export`."""
 
 from pipecast.plans.study_sql import HISTORY_CTES
 

@@ -41,3 +41,8 @@ def stage_win_probability_markov(spark: SparkSession, data_dir: str) -> DataFram
 def stage_entries_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities entering each stage per calendar week."""
     return funnel.stage_entries_by_week(funnel.stage_entries(stage_events(spark, data_dir)))
+
+
+def stage_dwell_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed weeks spent in each open stage per segment tier (pipeline velocity)."""
+    return funnel.stage_dwell_weeks(weekly_stage_snapshots(spark, data_dir), segment_tiers(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the stage-log jobs of :mod:`pipecast.plans.funnel`."""
+"""Independent SQL (DuckDB dialect) for the stage-log jobs of :mod:`pipecast.plans.funnel`."""
 
 FUNNEL_CTES = """
 WITH ev AS (
@@ -79,3 +79,21 @@ SELECT CAST(date_trunc('week', d) AS DATE) AS week_start, stage, count(*) AS n_e
        count(DISTINCT opportunity_name) AS n_opportunities, CAST(sum(volume) AS DECIMAL(28, 2)) AS entered_volume
 FROM entries GROUP BY ALL
 """
+
+STAGE_DWELL_WEEKS_SQL = FUNNEL_CTES + """
+, spells AS (
+    SELECT *, sum(CASE WHEN previous_stage IS NULL OR previous_stage <> stage THEN 1 ELSE 0 END)
+              OVER (PARTITION BY opportunity_name ORDER BY snapshot_date) AS spell
+    FROM weekly_prev
+),
+per_spell AS (
+    SELECT opportunity_name, spell, any_value(stage) AS stage, count(*) AS weeks,
+           max(spell) OVER (PARTITION BY opportunity_name) AS last_spell
+    FROM spells GROUP BY opportunity_name, spell
+)
+SELECT t.tier, p.stage, count(*) AS n_spells, avg(p.weeks) AS mean_weeks, quantile_cont(p.weeks, 0.5) AS median_weeks
+FROM per_spell p LEFT JOIN tiers t USING (opportunity_name)
+WHERE p.spell < p.last_spell
+  AND p.stage IN ('1. Marketing', '2. Prospect', '3. Discovery', '4. Identify Pains', '5. Value Proposition', '6. Final bid')
+GROUP BY ALL
+"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact feature jobs of :mod:`pipecast.plans.models`."""
+"""Independent SQL (DuckDB dialect) for the exact feature jobs of :mod:`pipecast.plans.models`."""
 
 from pipecast.plans.study_sql import HISTORY_CTES
 

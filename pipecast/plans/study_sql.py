@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the snapshot jobs of :mod:`pipecast.plans.study`.
+"""Independent SQL (DuckDB dialect) for the snapshot jobs of :mod:`pipecast.plans.study`.
 
 Each constant is a complete query over the input tables registered as views
 under their own names; tests run it next to the Spark job and compare rows.

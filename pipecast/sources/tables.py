@@ -108,6 +108,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when the input yields fewer splits than
+    there are slots (a single-file, single-row-group table), so the narrow work
+    before the first shuffle is not done by one task. Large inputs already have
+    many splits and are left as they are."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, **csv_options) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)

@@ -1,4 +1,4 @@
-"""Export jobs against their reference SQL on the sf0.01 and odd tables."""
+"""Export jobs against their independent SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -23,7 +23,13 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_matches_independent_sql(spark, sf_dir, odd_dir, name, which):
     data_dir = sf_dir if which == "sf" else odd_dir
     df = getattr(export, name)(spark, data_dir)
     assert_same_rows(df, data_dir, CASES[name])
+
+
+def test_clean_row_labels_unique(spark, odd_dir):
+    table = export.cleaned_export_table(spark, odd_dir)
+    assert table.count() == table.select("row_label").distinct().count()
+    assert table.columns[0] == "row_label"

@@ -1,4 +1,4 @@
-"""Stage-log jobs against reference SQL, and the absorbing-chain solver against
+"""Stage-log jobs against independent SQL, and the absorbing-chain solver against
 plain value iteration."""
 
 from __future__ import annotations
@@ -15,12 +15,13 @@ CASES = {
     "weekly_stage_snapshots": funnel_sql.WEEKLY_STAGE_SNAPSHOTS_SQL,
     "stage_transition_matrix": funnel_sql.STAGE_TRANSITION_MATRIX_SQL,
     "stage_entries_by_week": funnel_sql.STAGE_ENTRIES_BY_WEEK_SQL,
+    "stage_dwell_weeks": funnel_sql.STAGE_DWELL_WEEKS_SQL,
 }
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_matches_independent_sql(spark, sf_dir, odd_dir, name, which):
     data_dir = sf_dir if which == "sf" else odd_dir
     assert_same_rows(getattr(funnel, name)(spark, data_dir), data_dir, CASES[name])
 

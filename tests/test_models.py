@@ -1,4 +1,4 @@
-"""Feature jobs against reference SQL; split, models and study invariants."""
+"""Feature jobs against independent SQL; split, models and study invariants."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_matches_independent_sql(spark, sf_dir, odd_dir, name, which):
     data_dir = sf_dir if which == "sf" else odd_dir
     assert_same_rows(getattr(models, name)(spark, data_dir), data_dir, CASES[name])
 

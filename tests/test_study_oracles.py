@@ -1,4 +1,4 @@
-"""Snapshot jobs against their reference SQL on the sf0.01 and odd tables."""
+"""Snapshot jobs against their independent SQL on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_matches_independent_sql(spark, sf_dir, odd_dir, name, which):
     data_dir = sf_dir if which == "sf" else odd_dir
     df = getattr(study, name)(spark, data_dir)
     assert_same_rows(df, data_dir, CASES[name])
