@@ -10,7 +10,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     written files instead of recomputing the plan (this also cuts lineage)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", "true")
+        writer = writer.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -123,7 +123,12 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, **csv_
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return spark.read.schema(schema).options(header="true", **csv_options).csv(path)
+        # Text is kept exactly: leading and trailing spaces are data.
+        return (
+            spark.read.schema(schema)
+            .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **csv_options)
+            .csv(path)
+        )
     raise ValueError(f"unsupported format {fmt!r}")
 
 
