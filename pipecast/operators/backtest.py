@@ -89,13 +89,29 @@ def cohort_actuals(labelled: DataFrame, won: DataFrame, by: Sequence[str] = ())
     )
 
 
-def actual_rows(actuals: DataFrame, series: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def monthly_actuals(labelled: DataFrame, won: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Won revenue per (upload date, month) of each upload date's cohort.
+
+    The won ledger is first summed per (opportunity, month), so repeated Won
+    weeks are combined before the cohort join; the join then pairs each cohort
+    date only with the months in which the opportunity has wins.
+    """
+    cohort = labelled.select(*by, "upload_date", "opportunity_name").distinct()
+    won_by_month = won.groupBy("opportunity_name", month_start("upload_date").alias("month")).agg(
+        F.sum("volume").alias("_won")
+    )
+    return cohort.join(won_by_month, "opportunity_name").select(
+        *by, "upload_date", "month", F.col("_won").cast(ACTUAL_TYPE).alias("actual")
+    )
+
+
+def _actual_side(actuals: DataFrame, series: Sequence[str], by: Sequence[str]) -> DataFrame:
     return actuals.select(
         *by,
         "upload_date",
-        month_start("won_upload_date").alias("month"),
+        "month",
         *[F.lit(None).cast("double").alias(s) for s in series],
-        F.col("volume").cast(ACTUAL_TYPE).alias("actual"),
+        F.col("actual").cast(ACTUAL_TYPE).alias("actual"),
     )
 
 
@@ -103,8 +119,10 @@ def revenue_by_month(
     forecasts: DataFrame, actuals: DataFrame, series: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Sum each forecast series and the actuals per (upload_date, month); a month
-    appears when any row falls in it, and a side without rows sums to 0."""
-    rows = forecasts.unionByName(actual_rows(actuals, series, by))
+    appears when any row falls in it, and a side without rows sums to 0.
+    ``actuals`` holds (by..., upload_date, month, actual) rows, as from
+    :func:`monthly_actuals`."""
+    rows = forecasts.unionByName(_actual_side(actuals, series, by))
     return rows.groupBy(*by, "upload_date", "month").agg(
         *[F.coalesce(F.sum(s), F.lit(0.0)).alias(s) for s in series],
         F.coalesce(F.sum("actual"), F.lit(0).cast(ACTUAL_TYPE)).cast(ACTUAL_TYPE).alias("actual"),
@@ -169,7 +187,7 @@ def stage_rule_backtest(labelled: DataFrame, won: DataFrame, cfg: BacktestConfig
     """Per upload date, monthly and quarterly MAE of the stage-weighted forecast."""
     scored = _scored_with_volume(labelled)
     series = ["guessed"]
-    monthly = revenue_by_month(stage_rule_forecast(scored), cohort_actuals(labelled, won), series)
+    monthly = revenue_by_month(stage_rule_forecast(scored), monthly_actuals(labelled, won), series)
     quarterly = revenue_by_quarter(monthly, series, cfg)
     dates = labelled.select("upload_date").distinct()
     errors = backtest_errors(dates, monthly, quarterly, series)
@@ -195,7 +213,7 @@ def _scored_with_volume(labelled: DataFrame) -> DataFrame:
 def stage_rule_monthly(labelled: DataFrame, won: DataFrame) -> DataFrame:
     return revenue_by_month(
         stage_rule_forecast(_scored_with_volume(labelled)),
-        cohort_actuals(labelled, won),
+        monthly_actuals(labelled, won),
         ["guessed"],
     )
 

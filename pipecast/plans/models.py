@@ -122,7 +122,7 @@ def model_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     open_rows = annotated.filter((F.col("upload_date") == latest) & (F.col("status") == config.OPEN))
     open_rows = open_rows.withColumn("row_id", F.monotonically_increasing_id())
     open_rows = write_table(open_rows, f"{data.base}/latest_open_rows")
-    encoded = feat.win_features(data.win_encoder, open_rows, data.ranges)
+    encoded = data.win_encoder.transform(open_rows)
     scored = win_probability(classifier, encoded)
     with_class = feat.days_features(data.ordinal_encoder, scored, data.ranges, "prediction")
     raw = days.forest.predict(with_class, "row_id", "raw_days")
@@ -151,7 +151,7 @@ def fit_mlp_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     data = _prepared(spark, data_dir, "fit_mlp_win_model")
     spec = neural.NetworkSpec()
-    fitted = neural.fit_networks(data.train, [spec])
+    fitted = neural.fit_networks(data.train, [spec], data.win_encoder.n_cat)
     pairs = [(spec.name, fitted[0])]
     neural.save_networks(spark, pairs, f"{data.base}/network")
     scores = neural.score_networks(data.test, pairs)

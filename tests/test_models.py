@@ -47,24 +47,44 @@ def test_two_stage_forecast_properties(spark, sf_dir):
 
 
 def test_network_gradient_matches_finite_differences():
+    # Made-up rows: two categorical blocks (one-hot width 5 in total) and 3 numbers.
     rng = np.random.default_rng(0)
-    x = rng.normal(size=(7, 4))
+    cat = np.array([[0, 3], [1, -1], [2, 4], [-1, 3], [0, 4], [1, 3], [2, -1]])
+    num = rng.normal(size=(7, 3))
     y = (rng.random(7) > 0.5).astype(float)
-    for act in neural.ACTIVATIONS:
+    n_cat = 5
+    for act in ("identity", "logistic", "tanh"):
         spec = neural.NetworkSpec(hidden=(3, 2), activation=act)
-        params = neural.init_params(4, spec)
-        _, grads = neural.loss_and_grad(x, y, params, act)
+        params = neural.init_params(n_cat + 3, spec)
+        _, grads = neural.loss_and_grad((cat, num), y, params, act, n_cat)
         eps = 1e-6
         for k, p in enumerate(params):
-            idx = tuple(0 for _ in p.shape)
-            plus = [q.copy() for q in params]
-            minus = [q.copy() for q in params]
-            plus[k][idx] += eps
-            minus[k][idx] -= eps
-            num = (neural.loss_and_grad(x, y, plus, act)[0] - neural.loss_and_grad(x, y, minus, act)[0]) / (2 * eps)
-            if act == "relu":
-                continue
-            assert grads[k][idx] == pytest.approx(num, rel=1e-4, abs=1e-6)
+            for idx in np.ndindex(p.shape):
+                plus = [q.copy() for q in params]
+                minus = [q.copy() for q in params]
+                plus[k][idx] += eps
+                minus[k][idx] -= eps
+                f_plus = neural.loss_and_grad((cat, num), y, plus, act, n_cat)[0]
+                f_minus = neural.loss_and_grad((cat, num), y, minus, act, n_cat)[0]
+                assert grads[k][idx] == pytest.approx((f_plus - f_minus) / (2 * eps), rel=1e-4, abs=1e-6)
+
+
+def test_embedding_layer_equals_dense_one_hot():
+    rng = np.random.default_rng(2)
+    cat = np.array([[0, 3], [1, -1], [-1, 4]])
+    num = rng.normal(size=(3, 2))
+    dense = np.zeros((3, 5 + 2))
+    for r, row in enumerate(cat):
+        for v in row:
+            if v >= 0:
+                dense[r, v] = 1.0
+    dense[:, 5:] = num
+    spec = neural.NetworkSpec(hidden=(4,), activation="tanh")
+    params = neural.init_params(7, spec)
+    got = neural.forward((cat, num), params, "tanh", 5)[-1]
+    hidden = np.tanh(dense @ params[0] + params[1])
+    want = 1 / (1 + np.exp(-(hidden @ params[2] + params[3])))
+    assert np.allclose(got, want)
 
 
 def test_logistic_matches_direct_solve(spark):
