@@ -24,6 +24,7 @@ from pipecast.sources import STAGE_EVENT_SCHEMA
 from pipecast.streaming.common import (
     all_versions,
     file_stream,
+    has_versions,
     latest_versions,
     run_until_caught_up,
     start,
@@ -191,24 +192,62 @@ def run_weekly_entries_stream(
         # Files arrive in record order, so the newest record time is this batch's maximum.
         newest = df.agg(F.max("recorded_at_us")).first()[0]
         if newest is not None:
-            entries = entries_view(spark, out)
-            closed_before = F.timestamp_micros(F.lit(newest - late_us))
-            weekly = _weekly(entries).filter(
-                F.col("week_start") < F.date_sub(utc_date(closed_before), 6)
-            )
-            emitted = all_versions(spark, f"{out}/closed_weeks", weekly.schema)
-            fresh = weekly.join(emitted.select("week_start", "stage"), ["week_start", "stage"], "left_anti")
-            write_batch_version(fresh, f"{out}/closed_weeks", batch_id)
+            # A week is closed once it ended more than the lateness before the newest
+            # record: later on-time events all fall after it, so its entries are final.
+            cut = _week_cut(newest - late_us)
+            previous = _previous_cut(spark, f"{out}/close_marks", batch_id)
+            if previous is None or cut > previous:
+                # Only the weeks closed by this batch are counted; the filter on the
+                # event time reaches the entry scan, so a batch reads the rows of
+                # those weeks, not every stored version.
+                window = F.col("changed_at_us") < _day_micros(cut)
+                if previous is not None:
+                    window = window & (F.col("changed_at_us") >= _day_micros(previous))
+                fresh = _weekly(entries_view(spark, out).filter(window))
+                write_batch_version(fresh, f"{out}/closed_weeks", batch_id)
+                write_batch_version(
+                    spark.createDataFrame([(cut,)], "cut_week date"), f"{out}/close_marks", batch_id
+                )
         df.unpersist()
 
     run_until_caught_up(start(entry_updates(stream, lateness), checkpoint, on_batch, mode="append"))
 
 
+def _week_cut(closed_before_us: int) -> dt.date:
+    """Monday of the week holding ``closed_before_us``: every week before it has ended."""
+    day = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=closed_before_us)).date()
+    return day - dt.timedelta(days=day.weekday())
+
+
+def _day_micros(day: dt.date) -> int:
+    """Start of a UTC day in microseconds since the epoch."""
+    return (day - dt.date(1970, 1, 1)).days * 86_400 * _US
+
+
+def _previous_cut(spark: SparkSession, marks: str, batch_id: int) -> dt.date | None:
+    """The furthest cut of the batches before ``batch_id`` (one small row per batch).
+    A replayed batch ignores its own earlier mark, so its rewrite covers the same weeks."""
+    if not has_versions(spark, marks):
+        return None
+    return spark.read.parquet(marks).filter(F.col("batch_id") < batch_id).agg(F.max("cut_week")).first()[0]
+
+
+def closed_weeks(spark: SparkSession, out: str) -> DataFrame:
+    """Weeks emitted as final so far, each once, with their entries per stage."""
+    return all_versions(
+        spark, f"{out}/closed_weeks", T.StructType(
+            [
+                T.StructField("week_start", T.DateType()),
+                T.StructField("stage", T.StringType()),
+                T.StructField("n_entries", T.LongType(), False),
+            ]
+        )
+    )
+
+
 def entries_view(spark: SparkSession, out: str) -> DataFrame:
     """Current entries: for each opportunity, the entry rows of its latest update."""
     table = f"{out}/entries"
-    from pipecast.streaming.common import has_versions
-
     if not has_versions(spark, table):
         return spark.createDataFrame([], _ENTRY_SCHEMA)
     versions = spark.read.parquet(table)
