@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecast.llm import decontamination, licenses
+from pipecast.llm import decontamination, licenses, packing, quality
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -38,3 +38,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.select(
         "doc_id", "n_words", "n_hit", F.size("hit_items").cast("long").alias("n_items"),
         F.sha2(F.array_join("hit_items", ","), 256).alias("items_sha256"), decontamination.is_contaminated().alias("contaminated"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's token pieces with their places in sequences of 2048 tokens."""
+    return packing.pack(packing.token_pieces(read(spark, data_dir, "documents")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of every document by both views and together."""
+    scored = quality.score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return scored.select("doc_id", "text_score", "page_score", "score", "keep")
