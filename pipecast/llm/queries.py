@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecast.llm import decontamination, licenses, packing, quality
+from pipecast.llm import decontamination, licenses, packing, quality, toxicity
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,3 +49,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of every document by both views and together."""
     scored = quality.score_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
     return scored.select("doc_id", "text_score", "page_score", "score", "keep")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document. A quarter of the labels, by a hash of doc_id, is never learnt from."""
+    held_out = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(4)) == 2
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
