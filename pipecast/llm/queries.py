@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecast.llm import decontamination, licenses, packing, quality, toxicity
+from pipecast.llm import decontamination, licenses, packing, quality, toxicity, wrappers
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -57,3 +57,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     model = toxicity.fit_toxicity(docs, read(spark, data_dir, "labels").where(~held_out))
     return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without what surrounds it."""
+    found = wrappers.extract_main_text(read(spark, data_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
