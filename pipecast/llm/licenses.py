@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: What separates words: every ASCII character but digits and letters.
 NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]++"
 
 #: Phrases that are reported wherever they stand, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -72,7 +72,6 @@ WORDINGS = [
     (2, 0.95, "(?:re)?licen[sc]ed under (?:the |an? )?(?:terms of the )?{name}(?: licen[sc]e)?(?: v| version)?(?: [0-9]+)*"),
     (3, 0.9, "(?:released|distributed|published|available|covered) under (?:the |an? )?(?:terms of the )?{name}(?: licen[sc]e)?(?: v| version)?(?: [0-9]+)*"),
     (4, 0.8, "{name} licen[sc]e(?: v| version)?(?: [0-9]+)*"),
-    (5, 0.6, "(?:under|see|per) the {name}(?: v| version)? [0-9]+(?: [0-9]+)*"),
 ]
 #: Notices that name no licence: label, keyword, priority, certainty, pattern.
 NOTICES = [
@@ -136,14 +135,14 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(pattern).alias("pattern")) for label, key, rank, sure, pattern in table])
     plain = F.coalesce(F.col(text), F.lit(""))
     # Every phrase and rule holds one of these strings, so the many texts without them are not split up.
-    gate = plain.rlike(r"(?i)licen[sc]|gpl|cc0|reserved|copyright|warranty|confidential|domain|permission|"
-                       r"(?:^|[^0-9a-z])cc[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+by")
+    gate = plain.rlike(r"(?i)licen[sc]|gpl|cc0|reserved|copyright|warranty|confidential|domain|permission|(?:ed|able)[^0-9a-z]+under|spdx|cc[^0-9a-z]")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(plain, upper, lower), NOT_WORD, " ")))
     out = docs.withColumns({"n_words": F.regexp_count(plain, F.lit(WORD)).cast("long"), "_words": F.when(gate, words)})
     found = F.array_distinct(F.regexp_extract_all("_words", F.lit(f" ({'|'.join(keywords)})(?= |$)"), F.lit(1)))
-    matching = F.filter(table_sql, lambda r: F.array_contains(found, r["keyword"]))
-    notices = _outermost(F.flatten(F.transform(matching, lambda r: _spans(F.col("_words"), r))))
+    # The one-element array holds the keywords found, so that they are looked for once and not for each rule.
+    notices = F.transform(F.array(found), lambda keys: _outermost(F.flatten(F.transform(
+        F.filter(table_sql, lambda r: F.array_contains(keys, r["keyword"])), lambda r: _spans(F.col("_words"), r)))))[0]
     bases = F.array(*[F.struct(
         F.lit(label).alias("label"), F.lit(0).alias("priority"), F.lit(1.0).alias("certainty"), F.lit(phrase).alias("pattern"))
         for phrase, label in PHRASES.items()])
@@ -153,5 +152,5 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     is_gated = F.col("_words").isNotNull()
     return out.withColumns({
         "phrases": F.when(is_gated, phrases).otherwise(none("label:string,start:int")),
-        "notices": F.when(is_gated & (F.size(found) > 0), notices).otherwise(none("label:string,start:int,end:int,certainty:double")),
+        "notices": F.when(is_gated, notices).otherwise(none("label:string,start:int,end:int,certainty:double")),
     }).drop("_words")
