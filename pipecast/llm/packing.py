@@ -10,6 +10,8 @@ lengths last, which keeps the plan small however many pieces there are.
 from __future__ import annotations
 
 import os
+import struct
+import unicodedata
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -23,7 +25,7 @@ from pipecast.llm.blocks import blocks
 from pipecast.session import new_work_path
 
 #: Words whose ids a task remembers; beyond that it starts afresh.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 #: Pieces of one length that one task ranks.
 RANKED_TOGETHER = 200_000
 _SPLIT_BY_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"
@@ -43,9 +45,22 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.ids: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # The tokenizer's model spells the bytes of UTF-8 with printable characters: itself where
+        # a byte is one in Latin-1, or else the next character from 256 on.
+        other = iter(range(256, 512))
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        self.merge = self.tokenizer.model.tokenize
+        self.spelling = {b: b if b in shown else next(other) for b in range(256)}
+
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a lower-case word of letters, which is split no further before its letters are merged."""
+        if not word.isascii():
+            word = unicodedata.normalize("NFC", word).encode().decode("latin-1").translate(self.spelling)
+        ids = [t.id for t in self.merge(word)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text."""
@@ -53,18 +68,20 @@ class WordEncoder:
         known = self.ids
         if len(known) > WORDS_KEPT:
             known.clear()
-        new = set().union(*(x for x in split if x)) - known.keys()
+        new = {w for words in split if words for w in words if w not in known}
         # A word of letters and the punctuation after it are tokens of their own.
-        parts = {}
         for word in new:
             core = word.rstrip(_PUNCTUATION)
-            plain = core.isalpha() and "Σ" not in core and "İ" not in core
-            parts[word] = (core.lower(), word[len(core):]) if plain else (word, "")
-        needed = list({x for pair in parts.values() for x in pair if x} - known.keys())
-        known.update(zip(needed, self._encode(needed), strict=True))
-        for word, (core, end) in parts.items():
-            known[word] = known[core] + known[end] if end else known[core]
-        return [self._encode([t])[0] if words is None else b"".join(map(known.__getitem__, words)) for t, words in zip(texts, split, strict=True)]
+            if core.isalpha() and "Σ" not in core and "İ" not in core:
+                lower, end = core.lower(), word[len(core) :]
+                if lower not in known:
+                    known[lower] = self._encode_word(lower)
+                if end and end not in known:
+                    known[end] = self._encode(end).tobytes()
+                known[word] = known[lower] + known[end] if end else known[lower]
+            else:
+                known[word] = self._encode(word).tobytes()
+        return [self._encode(t).tobytes() if words is None else b"".join([known[w] for w in words]) for t, words in zip(texts, split, strict=True)]
 
 
 def _encoder(path: str | None) -> WordEncoder:
