@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecast.llm import decontamination, licenses, packing, quality, toxicity, wrappers
+from pipecast.llm import decontamination, licenses, near_duplicates, packing, quality, toxicity, wrappers
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -63,3 +63,8 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without what surrounds it."""
     found = wrappers.extract_main_text(read(spark, data_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and how many documents it is linked to."""
+    return near_duplicates.near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
