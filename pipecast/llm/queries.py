@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecast.llm import decontamination, licenses, near_duplicates, packing, quality, toxicity, wrappers
+from pipecast.llm import decontamination, licenses, near_duplicates, packing, quality, repeats, toxicity, wrappers
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -68,3 +68,10 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document and how many documents it is linked to."""
     return near_duplicates.near_duplicates(read(spark, data_dir, "documents")).select("doc_id", "class_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without passages that earlier documents hold."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
