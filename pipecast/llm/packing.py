@@ -25,7 +25,7 @@ from pipecast.llm.blocks import blocks
 from pipecast.session import new_work_path
 
 #: Words whose ids a task remembers; beyond that it starts afresh.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 300_000
 #: Pieces of one length that one task ranks.
 RANKED_TOGETHER = 200_000
 _SPLIT_BY_PYTHON_ONLY = "\x1c\x1d\x1e\x1f"
