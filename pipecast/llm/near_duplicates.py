@@ -183,8 +183,10 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, recall: float = 0.999)
     first = chosen.groupBy("run", "a").agg(F.count("*").alias("n")).where("n > 1")
     leaves = chosen.join(first, ["run", "a"]).select(
         "key", "run", F.when(F.col("n") > BUCKET, F.xxhash64("run", "a", "b")).otherwise(F.xxhash64("run", "a")).alias("leaf"))
-    sizes = leaves.groupBy("leaf").agg(F.count("*").alias("n")).where("n > 1")
-    leaves = leaves.join(sizes, "leaf")
+    # Buckets of later runs with the same members as an earlier one have nothing new to compare.
+    sizes = leaves.groupBy("leaf", "run").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("members")).where("n > 1")
+    compared = sizes.groupBy("n", "members").agg(F.min(F.struct("run", "leaf")).alias("one")).select(F.col("one.leaf").alias("leaf"), "n")
+    leaves = leaves.join(sizes.select("leaf"), "leaf").join(compared, "leaf", "left").fillna(0, ["n"])
     per_run = F.array(*[F.coalesce(F.max(F.when(F.col("run") == r, F.struct("leaf", "n"))), F.struct(F.lit(0).cast("long").alias("leaf"), F.lit(0).cast("long").alias("n"))) for r in range(runs)])
     members = leaves.groupBy("key").agg(per_run.alias("leaves")).join(sets.select("key", "copies", "one"), "key")
 
