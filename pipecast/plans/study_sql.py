@@ -263,17 +263,18 @@ STAGE_RULE_ROC_CURVE_SQL = HISTORY_CTES + """
     SELECT score AS threshold,
            sum(neg) OVER (ORDER BY score DESC) / sum(neg) OVER () AS fpr,
            sum(pos) OVER (ORDER BY score DESC) / sum(pos) OVER () AS tpr,
+           sum(neg) OVER (ORDER BY score DESC) AS fp, sum(pos) OVER (ORDER BY score DESC) AS tp,
            row_number() OVER (ORDER BY score DESC) AS i
     FROM score_counts
 ),
 nb AS (
-    SELECT *, lag(fpr) OVER (ORDER BY i) AS pf, lead(fpr) OVER (ORDER BY i) AS nf,
-              lag(tpr) OVER (ORDER BY i) AS pt, lead(tpr) OVER (ORDER BY i) AS nt
+    SELECT *, lag(fp) OVER (ORDER BY i) AS pf, lead(fp) OVER (ORDER BY i) AS nf,
+              lag(tp) OVER (ORDER BY i) AS pt, lead(tp) OVER (ORDER BY i) AS nt
     FROM pts
 ),
 kept AS (
     SELECT * FROM nb
-    WHERE pf IS NULL OR nf IS NULL OR NOT (pf - 2 * fpr + nf = 0 AND pt - 2 * tpr + nt = 0)
+    WHERE pf IS NULL OR nf IS NULL OR NOT (pf - 2 * fp + nf = 0 AND pt - 2 * tp + nt = 0)
 )
 SELECT 0 AS point_no, NULL::DOUBLE AS threshold, 0.0::DOUBLE AS fpr, 0.0::DOUBLE AS tpr
 UNION ALL

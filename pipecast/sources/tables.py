@@ -9,6 +9,7 @@ given explicitly, so no job depends on inference.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -108,27 +109,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when the input yields fewer splits than
-    there are slots (a single-file, single-row-group table), so the narrow work
-    before the first shuffle is not done by one task. Large inputs already have
-    many splits and are left as they are."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, **csv_options) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # Text is kept exactly: leading and trailing spaces are data.
-        return (
-            spark.read.schema(schema)
-            .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **csv_options)
-            .csv(path)
-        )
+        # Text is kept exactly: leading and trailing spaces are data. Columns are found by
+        # their names in the header, whatever their order; a missing one is an error.
+        options = dict(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **csv_options)
+        rows = spark.read.options(**options).csv(path)
+        return rows.select(*[F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in schema])
     raise ValueError(f"unsupported format {fmt!r}")
 
 
