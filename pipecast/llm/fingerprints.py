@@ -10,10 +10,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pipecast.session import new_work_path
+
 NOT_WORD = r"[^\p{L}\p{N}]+"
 
 
@@ -47,29 +48,31 @@ def words_of(text: Column, lexicons: Lexicons = Lexicons()) -> Column:
 
 
 def word_band(docs: DataFrame, text: str = "text", lexicons: Lexicons = Lexicons()) -> Column:
-    """The words of the band, from document counts of the whole table, as a constant column.
+    """The words of the band, from document counts of the whole table, as a column of one value.
 
-    A byte for each possible word says whether it is in the band, so the size is ``slots``
-    however large the table is.
+    A bit for each possible word says whether it is in the band, 64 to a number, so the size
+    is ``slots`` bits however large the table is.
     """
-    spread = docs.select(F.explode(words_of(F.col(text), lexicons)).alias("word"))
+    spark = docs.sparkSession
+    counts = docs.select(F.explode(words_of(F.col(text), lexicons)).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
     total = docs.count()
-    counts = spread.groupBy("word").agg(F.count("*").alias("n"))
     band = counts.where((F.col("n") >= max(2, lexicons.rarest * total)) & (F.col("n") <= lexicons.commonest * total))
-    inside = np.zeros(lexicons.slots, np.uint8)
-    # At most (mean number of distinct words in a text) / rarest words have that many documents.
-    inside[[r.word for r in band.select("word").toLocalIterator()]] = 1
-    return F.lit(bytearray(inside.tobytes()))
+    bit = F.expr("shiftleft(1L, word & 63)")
+    bits = band.groupBy(F.shiftright("word", 6).cast("long").alias("id")).agg(F.bit_or(bit).alias("bits"))
+    every = spark.range(lexicons.slots // 64).join(bits, "id", "left").select("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))
+    path = new_work_path(spark, "word_band")
+    every.agg(F.array_sort(F.collect_list(F.struct("id", "bits")))["bits"].alias("band")).write.parquet(path)
+    return spark.read.parquet(path).scalar()
 
 
-def fingerprint(text: Column, band: Column, lexicons: Lexicons = Lexicons()) -> Column:
-    """The fingerprint of a text: a hash for each lexicon, null where the text has none of its words.
+def with_fingerprint(docs: DataFrame, name: str, band: Column, text: str = "text", lexicons: Lexicons = Lexicons()) -> DataFrame:
+    """Add the fingerprint of ``text`` to every row: a hash for each lexicon, null where the text has none of its words.
 
     ``band`` comes from ``word_band``. Equal texts have equal fingerprints; null texts count
     as empty, and a text without words has nulls only.
     """
     parts, step = lexicons.parts, lexicons.step
-    inside = lambda w: F.substring(band, w + 1, F.lit(1)) == F.lit(bytearray(b"\x01"))
+    inside = lambda w, bits: F.getbit(F.get(bits, F.shiftright(w, 6)), w.bitwiseAND(63)) == 1
     # Sorted distinct words, hashed anew so that lexicons are random sets of words.
     chosen = lambda words, known: F.sort_array(F.transform(
         F.when(F.size(known) >= lexicons.few, known).otherwise(words), lambda w: F.pmod(F.hash(w), F.lit(1 << 30))))
@@ -82,8 +85,10 @@ def fingerprint(text: Column, band: Column, lexicons: Lexicons = Lexicons()) ->
             F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: digest(F.filter(level, lambda w: part(w) == p))))
 
     all_levels = lambda words: F.concat(*[hashes(words, k) for k in range(lexicons.levels)])
-    return _let(words_of(text, lexicons), lambda words: _let(
-        F.filter(words, inside), lambda known: _let(chosen(words, known), all_levels)))
+    prints = _let(F.col("_band"), lambda bits: _let(words_of(F.col(text), lexicons), lambda words: _let(
+        F.filter(words, lambda w: inside(w, bits)), lambda known: _let(chosen(words, known), all_levels))))
+    # The band is named once, so Spark puts its value into the expression and not into the rows.
+    return docs.withColumn("_band", band).withColumn(name, prints).drop("_band")
 
 
 def as_string(prints: Column) -> Column:

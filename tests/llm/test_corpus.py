@@ -148,7 +148,7 @@ def test_page_text(spark):
 
 def test_fingerprints(docs):
     band = fingerprints.word_band(docs)
-    prints = docs.select("doc_id", fingerprints.fingerprint(F.col("text"), band).alias("p"))
+    prints = fingerprints.with_fingerprint(docs, "p", band).select("doc_id", "p")
     by_id = {r.doc_id: r.p for r in prints.collect()}
     assert by_id[1] == by_id[2] != by_id[3] and by_id[6] == by_id[7]
     pairs = prints.alias("a").join(prints.alias("b"), F.expr("a.doc_id = 1 and b.doc_id in (2, 3, 4)"))
