@@ -81,8 +81,12 @@ def with_fingerprint(docs: DataFrame, name: str, band: Column, text: str = "text
 
     def hashes(words: Column, k: int) -> Column:
         level = F.filter(words, lambda w: F.pmod(w, F.lit(step**k)) == 0)
-        return _let(level, lambda level: F.transform(
-            F.sequence(F.lit(0), F.lit(parts - 1)), lambda p: digest(F.filter(level, lambda w: part(w) == p))))
+        # Dealt to groups of four lexicons first, so that a word is not tested against each.
+        deal = lambda words, of, n, use: F.transform(
+            F.sequence(F.lit(0), F.lit(n - 1)), lambda p: use(F.filter(words, lambda w: of(w) == p)))
+        four = lambda words: deal(words, lambda w: part(w).bitwiseAND(3), 4, digest)
+        every = lambda words: F.flatten(deal(words, lambda w: F.shiftright(part(w), 2), -(-parts // 4), lambda some: _let(some, four)))
+        return F.slice(_let(level, every), 1, parts)
 
     all_levels = lambda words: F.concat(*[hashes(words, k) for k in range(lexicons.levels)])
     prints = _let(F.col("_band"), lambda bits: _let(words_of(F.col(text), lexicons), lambda words: _let(
