@@ -20,6 +20,8 @@ from pipecast.llm.blocks import blocks, mix, powers, running_hash, span_hash
 from pipecast.session import new_work_path
 
 LENGTH, ANCHOR, SHALLOW = 50, 18, 16
+#: Passages cut out at a time.
+RUNS = 100_000
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -113,16 +115,20 @@ def rank_strings(data: np.ndarray, start: np.ndarray) -> np.ndarray:
 
 def _passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut the surroundings of shared anchors out of the texts."""
-    names = ["anchor", "text_key", "id", "begin", "passage"]
-    for batch in batches:
-        out = [[] for _ in names]
-        for text, key, doc_id, runs in zip(*(batch.column(c).to_pylist() for c in ("text", "text_key", "id", "runs")), strict=True):
-            data = text.encode()
-            for run in runs:
-                begin, size = divmod(run["run"] - 1, 64)
-                for column, x in zip(out, (run["anchor"], key, doc_id, begin, data[begin : begin + size + LENGTH]), strict=True):
-                    column.append(x)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, (*[pa.int64()] * 4, pa.binary()), strict=True)], names)
+    for block in blocks(batches):
+        runs = block.batch.column("runs")
+        anchor, run = (column.to_numpy() for column in runs.flatten().flatten())
+        owner = np.repeat(np.arange(len(runs)), runs.value_lengths().to_numpy())
+        key, doc_id = (block.batch.column(c).to_numpy() for c in ("text_key", "id"))
+        for low in range(0, len(run), RUNS):
+            part = slice(low, low + RUNS)
+            begin, more = np.divmod(run[part] - 1, 64)
+            size, of = more + LENGTH, owner[part]
+            ends = np.concatenate([[0], np.cumsum(size)])
+            cut = block.data[np.arange(ends[-1]) + np.repeat(block.bounds[of] + begin - ends[:-1], size)]
+            passage = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(cut)])
+            yield pa.RecordBatch.from_arrays(
+                [*map(pa.array, (anchor[part], key[of], doc_id[of], begin)), passage], ["anchor", "text_key", "id", "begin", "passage"])
 
 
 def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,7 +141,8 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     passage = table.column("passage").combine_chunks().cast(pa.large_binary())
     bounds = np.frombuffer(passage.buffers()[1], np.int64)[passage.offset : passage.offset + len(passage) + 1]
     data = np.frombuffer(passage.buffers()[2], np.uint8)
-    same = span_hash(running_hash(_CODES[data]), bounds[:-1], bounds[1:])
+    running = running_hash(_CODES[data])
+    same = span_hash(running, bounds[:-1], bounds[1:])
     # Of equal passages, the one with the smallest id stands for all; the others are repeated whole.
     order = np.lexsort((doc_id, same))
     new = np.ones(len(order), bool)
@@ -146,13 +153,20 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     size = np.diff(bounds)[first] - LENGTH + 1
     start = np.repeat(bounds[first], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     owner = np.repeat(np.arange(len(first)), size)
+    # Strings that stand there once are not repeated, so only the others are put in order.
+    whole = span_hash(running, start, start + LENGTH)
+    order = np.argsort(whole)
+    equal = np.flatnonzero(whole[order][1:] == whole[order][:-1])
+    several = np.zeros(len(start), bool)
+    several[order[equal]] = several[order[equal + 1]] = True
+    start, owner = start[several], owner[several]
     rank = rank_strings(data, start)
-    least = np.full(rank.max() + 1, np.iinfo(np.int64).max)
+    least = np.full(rank.max(initial=-1) + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, rank, doc_id[first][owner])
     taken = np.flatnonzero(least[rank] < doc_id[first][owner])
     # Neighbouring starts of a passage form a run.
     gap = np.ones(len(taken), bool)
-    gap[1:] = (np.diff(taken) > 1) | (owner[taken][1:] != owner[taken][:-1])
+    gap[1:] = (np.diff(start[taken]) > 1) | (owner[taken][1:] != owner[taken][:-1])
     a = taken[gap]
     b = taken[np.append(np.flatnonzero(gap)[1:], len(taken)) - 1] if len(taken) else a
     low, high, part = start[a] - bounds[first][owner[a]], start[b] - bounds[first][owner[b]] + LENGTH, owner[a]
