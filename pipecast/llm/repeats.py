@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pipecast.llm.blocks import blocks, mix, powers, running_hash, span_hash
+from pipecast.llm.blocks import BLOCK_BYTES, blocks, mix, powers, running_hash, span_hash
 from pipecast.session import new_work_path
 
 LENGTH, ANCHOR, SHALLOW = 50, 18, 16
@@ -136,7 +136,18 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = [b for b in batches if b.num_rows]
     if not rows:
         return
-    table = pa.Table.from_batches(rows).combine_chunks()
+    table = pa.Table.from_batches(rows)
+    # Only passages of one anchor can share strings, so the anchors are dealt to pieces of bounded size.
+    pieces = 1 + table.column("passage").nbytes // BLOCK_BYTES
+    piece = table.column("anchor").to_numpy() % pieces
+    for k in range(pieces):
+        part = table.filter(pa.array(piece == k))
+        if part.num_rows:
+            yield _compared(part.combine_chunks())
+
+
+def _compared(table: pa.Table) -> pa.RecordBatch:
+    """The parts of passages that a smaller id has, among passages of some anchors."""
     key, doc_id, begin = (table.column(c).to_numpy() for c in ("text_key", "id", "begin"))
     passage = table.column("passage").combine_chunks().cast(pa.large_binary())
     bounds = np.frombuffer(passage.buffers()[1], np.int64)[passage.offset : passage.offset + len(passage) + 1]
@@ -176,7 +187,7 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n = right - left
     at = np.repeat(left, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
     row = np.repeat(origin, n)
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate(x)) for x in (
             (key[copy], key[row]), (begin[copy], begin[row] + low[at]), (begin[copy] + np.diff(bounds)[copy], begin[row] + high[at]))],
         ["text_key", "low", "high"])
