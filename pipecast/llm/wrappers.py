@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -34,7 +35,8 @@ SURROUNDINGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
 _ABOUT = re.compile(
     r"(?:^|[-_. ])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|hidden|login|menu|modal|nav|navbar|navigation|"
     r"newsletter|notices?|pagination|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|tags|toc|toolbar|widget)(?:$|[-_. ])")
-_MAIN = re.compile(r"(?:^|/)(?:article|main|[^/]*\.main)(?=$|[./])")
+#: Path down to a main element that doesn't stand in a menu, a footer or the like.
+_MAIN = re.compile(r"(?:(?!(?:head|nav|footer|aside|menu|dialog)[./])[^/]+/)*?(?:(?:article|main)(?:\.[^/]*)?|[^/]*\.main)(?=/|$)")
 
 
 def page_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
@@ -71,7 +73,8 @@ def page_blocks(page: str) -> Iterator[tuple[str, str, bool]]:
             continue
         while stack and (top := stack[-1].split(".")[0]) and (top == "p" or re.fullmatch(r"h[1-6]", top) or top == CLOSES.get(name) or top == name == "li"):
             stack.pop()
-        about = _named(token["rest"])
+        # Classes of the whole page tell its layout, not what a text is for.
+        about = "" if name in ("html", "body") else _named(token["rest"])
         stack.append(f"{name}.{about}" if about else name)
     text = " ".join("".join(parts).split())
     if text:
@@ -137,20 +140,36 @@ def slots(wrapper: list) -> Iterator[str]:
             yield x
 
 
-def article_slots(wrapper: list) -> list[str]:
-    """Text slots of the article: inside the main element if the host's pages have one, and not
-    inside an element for something else. A slot that only ever holds links (marked ``@``) is a menu."""
-    paths = set(slots(wrapper))
-    has_main = any(_MAIN.search(p) for p in paths)
-    kept = []
-    for path in sorted(paths):
-        main = _MAIN.search(path)
-        inner = path[main.end() :] if main else path
-        parts = [x.partition(".") for x in path.rstrip("@").split("/")]
-        around = any(n in SURROUNDINGS or _ABOUT.search(about) for n, _, about in parts) or "header" in re.split(r"[/.@]", inner) and not main
-        if not around and (main or not has_main) and (main or not path.endswith("@")):
-            kept.append(path)
-    return kept
+@lru_cache(100_000)
+def _aside(path: str, names: bool = True) -> bool:
+    """Whether one of these elements is for something else than the article, by its kind or its ``names``."""
+    parts = [x.partition(".") for x in path.split("/")]
+    return any(n in SURROUNDINGS and (names or n != "form") or names and _ABOUT.search(about) for n, _, about in parts)
+
+
+def article_blocks(found: list[tuple[str, str, bool]]) -> list[str]:
+    """Texts of a page's article, from all its blocks.
+
+    The article is what the page's main elements hold, without inner elements for something
+    else. Names around a main element exclude it only if another one is longer. A page
+    without main elements keeps all that is neither a menu nor named for something else; if
+    nothing is left, the names are those of the layout and don't count.
+    """
+    mains = [m[0] if (m := _MAIN.match(path)) else None for path, _, _ in found]
+    size: dict[str | None, int] = {}
+    plain = []
+    for (path, text, link), main in zip(found, mains, strict=True):
+        if main:
+            size[main] = size.get(main, 0) + len(text)
+        elif not link and "header" not in re.split(r"[/.]", path):
+            plain.append((path, text))
+    outside = [text for path, text in plain if not _aside(path)]
+    longest = max(size, key=size.__getitem__, default=None)
+    kept = {m for m in size if m == longest or not _aside(m)}
+    # Comments can be articles too, below one that isn't marked as such.
+    if kept and (kept != {longest} or not _aside(longest) or size[longest] >= sum(map(len, outside))):
+        return [text for (path, text, _), main in zip(found, mains, strict=True) if main in kept and not _aside(path[len(main) + 1 :])]
+    return outside or [text for path, text in plain if not _aside(path, names=False)]
 
 
 def _merge(rows: Iterable[tuple[str, str]]) -> dict[str, list]:
@@ -201,7 +220,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.drop("text")
-    kept = F.udf(lambda w: article_slots(json.loads(w)), "array<string>")
+    kept = F.udf(lambda w: sorted(set(slots(json.loads(w)))), "array<string>")
     fields = infer_wrappers(pages.select(host.alias("host"), "html")).select(F.col("host").alias("_host"), kept("wrapper").alias("_slots"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +228,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = []
             for page, own in zip(batch.column("html").to_pylist(), batch.column("_slots").to_pylist(), strict=True):
                 own = set(own or ())
-                texts.append("\n".join(text for path, text, link in page_blocks(page or "") if path + "@" * link in own))
+                found = [(path, text, link) for path, text, link in page_blocks(page or "") if path + "@" * link in own]
+                texts.append("\n".join(article_blocks(found)))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*batch.schema.names[:-1], "text"])
 
     joined = pages.withColumn("_host", host).join(fields, "_host", "left").select(*pages.columns, "_slots")

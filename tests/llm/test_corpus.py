@@ -146,6 +146,16 @@ def test_page_text(spark):
     assert found == {1: "A & B\none two x\nthree", 2: "", 3: ""}
 
 
+def test_page_text_without_main_element_and_with_layout_classes(spark):
+    pages = {"http://h/1": ("<body><article><p>one</article>", "one"), "http://h/2": ("<body><nav>m</nav><div><p>two</div>", "two"),
+             "http://h/3": ("<body class='right-sidebar'><div class='has-sidebar'><article><p>three</article></div><div class=sidebar>s</div>", "three"),
+             "http://h/4": ("<body class=login><div class=text><p>four four</div><div class=comments><article>c</article></div>", "four four"),
+             "http://h/5": ("<body><div class='page with-sidebar'><nav>m</nav><p>five</div>", "five")}
+    rows = [(u, h) for u, (h, _) in pages.items()] + [(None, pages["http://h/1"][0]), (None, pages["http://h/2"][0])]
+    found = [(r.url, r.text) for r in wrappers.extract_main_text(spark.createDataFrame(rows, "url string, html string")).collect()]
+    assert sorted(found, key=str) == sorted([(u, t) for u, (_, t) in pages.items()] + [(None, "one"), (None, "two")], key=str)
+
+
 def test_fingerprints(docs):
     band = fingerprints.word_band(docs)
     prints = fingerprints.with_fingerprint(docs, "p", band).select("doc_id", "p")
