@@ -10,8 +10,9 @@ the restored words and word beginnings.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +28,17 @@ from pipecast.session import checkpoint_root
 #: Letters that a sign may stand for.
 SIGNS = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "bg", "7": "t", "8": "b", "9": "g",
          "@": "a", "$": "s", "!": "il", "|": "il", "+": "t", "*": "aeiou", "€": "e", "¡": "i", "(": "c"}
-#: One letter after another with a single separator between them.
-_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ ._*\-][^\W_]){2,}(?![^\W_])")
+#: One letter or sign after another with separators between them.
+_LETTER, _BETWEEN = r"(?:[^\W_]|[@$!|+*€¡(])", r"(?:[ ._\-]{1,3}|\*)"
+_SPACED = re.compile(rf"(?<![^\W_]){_LETTER}(?:{_BETWEEN}{_LETTER}){{2,}}(?![^\W_])")
+_PARTS = re.compile(rf"({_LETTER})(?:{_BETWEEN}|$)")
 _RUNS = re.compile(r"[^\W\d_]+")
+_SAME = re.compile(r"(.)\1*", re.S)
 _REPEATED = re.compile(r"([^\W\d_])\1\1")
 _EDGES = ".,;:!?\"'()[]{}<>«»…-_"
+#: Punctuation around a word that can't be a letter, and the log chance that a sign which can is punctuation there.
+_BARE_EDGES = "".join(c for c in _EDGES if c not in SIGNS)
+_PUNCTUATION = -5.0
 #: Symbols of the language model: a word's edge, a to z, and four for other letters.
 _SYMBOL = np.zeros(256, np.int64)
 _SYMBOL[97:123] = np.arange(1, 27)
@@ -67,28 +74,38 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(1, keepdims=True)).ravel().astype(np.float32)
 
 
-def _symbol(letter: str) -> int:
-    return int(_SYMBOL[letter.encode()[-1]]) if letter != " " else 0
+@lru_cache(10_000)
+def _option(text: str) -> tuple[str, tuple[int, ...]]:
+    return text, tuple(int(_SYMBOL[c.encode()[-1]]) if c != " " else 0 for c in text)
 
 
-def restore(token: str, model: np.ndarray, spaced: bool = False) -> str:
-    """The likeliest plain spelling of a token; ``spaced`` ones may be several words."""
-    lattice: list[list[str]] = []
-    for run in re.finditer(r"(.)\1*", token):
-        letters, n = SIGNS.get(run[1], run[1] if run[1].isalpha() else " "), len(run[0])
-        times = (1, 2) if n > 2 and letters != " " else (n,) if letters != " " else (1,)
-        lattice.append([x * k for x in letters for k in times])
-        if spaced:
-            lattice[-1] += [" " + x for x in lattice[-1]]
+@lru_cache(10_000)
+def _options(letter: str, n: int, spaced: bool) -> list[tuple[str, tuple[int, ...]]]:
+    """What ``n`` equal characters in a row may stand for."""
+    letters = SIGNS.get(letter, letter if letter.isalpha() else " ")
+    times = (1,) if letters == " " else (1, 2) if n > 2 else (n,)
+    found = [x * k for x in letters for k in times]
+    return [_option(x) for x in found + [" " + x for x in found] * spaced]
+
+
+def restore(token: str, model: Sequence[float], spaced: bool = False) -> str:
+    """The likeliest plain spelling of a token; ``spaced`` ones may be several words.
+
+    Signs at its edges are letters or punctuation, whichever is likelier.
+    """
+    inner = token.strip(_EDGES)
+    first = token.find(inner)
+    last = first + len(inner)
     paths = {0: (0.0, "")}
-    for options in [*lattice, [" "]]:
-        ahead: dict[int, tuple[float, str]] = {}
+    runs = [(_options(m[1], len(m[0]), spaced), m.end() <= first or m.start() >= last) for m in _SAME.finditer(token)]
+    for options, edge in [*runs, ([_option(" ")], False)]:
+        ahead = {at: (score + _PUNCTUATION, text) for at, (score, text) in paths.items()} if edge else {}
         for state, (score, text) in paths.items():
-            for option in options:
+            for option, symbols in options:
                 at, total = state, score
-                for letter in option:
-                    gram = at * _SIZE + _symbol(letter)
-                    total += float(model[gram])
+                for symbol in symbols:
+                    gram = at * _SIZE + symbol
+                    total += model[gram]
                     at = gram % _SIZE**3
                 if at not in ahead or total > ahead[at][0]:
                     ahead[at] = (total, text + option)
@@ -100,13 +117,13 @@ class Reader:
     """Turns texts into words and word beginnings; remembers what each token gave."""
 
     def __init__(self, model: np.ndarray, wanted: set[str] | None = None) -> None:
-        self.model, self.wanted, self.known = model, wanted, {}
+        # Single values are read faster from a memoryview than from an array.
+        self.model, self.wanted, self.known = memoryview(model), wanted, {}
 
     def _features(self, token: str, spaced: bool = False) -> tuple[str, ...]:
-        core = token.strip(_EDGES)
+        core = token.strip(_BARE_EDGES)
         words = _RUNS.findall(core)
-        inner = any(c in SIGNS for c in core) and words and sum(map(len, words)) * 2 >= len(core)
-        if spaced or inner or _REPEATED.search(core):
+        if spaced or words and not SIGNS.keys().isdisjoint(core) or _REPEATED.search(core):
             words = words * (not spaced) + _RUNS.findall(restore(core, self.model, spaced))
         found = {x for w in words for x in (w, w[:4] + "-", w[:5] + "-", w[:6] + "-") if len(x) > 3}
         return tuple(found if self.wanted is None else found & self.wanted)
@@ -122,7 +139,8 @@ class Reader:
             if features:
                 out.update(features)
         for run in _SPACED.findall(text):
-            out.update(self._features(re.sub(r"[ ._*\-]", "", run), spaced=True))
+            if any(map(str.isalnum, run)):
+                out.update(self._features("".join(_PARTS.findall(run)), spaced=True))
         return out
 
 

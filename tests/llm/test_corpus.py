@@ -166,6 +166,16 @@ def test_fingerprints(docs):
     assert near[2] == 1 and near[3] > 0.5 > near[4]
 
 
+def test_disguised_words_are_restored(spark):
+    # Made-up text in which two insults stand plainly among other words.
+    rows = [(i, sentence(i, 20) + " you idiot and asshole ") for i in range(60)]
+    reader = toxicity.Reader(toxicity.letter_model(spark.createDataFrame(rows, "doc_id long, text string")))
+    for text in ("1d10t", "!diot", "(!diot)", "i d ! o t", "i  d  1  0  t", "1d!0t!!", "i*d*i*o*t"):
+        assert "idiot" in reader.read(f"so {text}, then"), text
+    assert "asshole" in reader.read("@$$h0l3") and "idiot" in reader.read("Idiot!")
+    assert "idioti" not in reader.read("idiot!") and not reader.read("12 ! ! ! $5")
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     rows, labels = [], []
     for i in range(300):
