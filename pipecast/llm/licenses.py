@@ -66,9 +66,76 @@ LICENCES = [
     ("zlib", "zlib", "zlib"),
     ("zpl", "zope", "zope public"),
 ]
+#: Label, keyword and pattern of short identifiers, as they stand in SPDX lines and after "licensed under".
+IDENTIFIERS = [
+    ("0bsd", "0bsd", "0bsd"),
+    ("afl", "afl", "afl"),
+    ("agpl", "agpl", "(?:gnu )?agpl"),
+    ("apache", "apache", "apache"),
+    ("apsl", "apsl", "apsl"),
+    ("artistic", "artistic", "artistic"),
+    ("beerware", "beerware", "beerware"),
+    ("blueoak", "blueoak", "blueoak"),
+    ("bsd", "bsd", "bsd"),
+    ("bsl", "bsl", "bsl(?! ?v?1 1)"),
+    ("busl", "busl", "busl"),
+    ("busl", "bsl", "bsl(?= ?v?1 1)"),
+    ("cc-by", "by", "cc by"),
+    ("cc-by-nc", "nc", "cc by nc"),
+    ("cc-by-nc-nd", "nd", "cc by nc nd"),
+    ("cc-by-nc-sa", "sa", "cc by nc sa"),
+    ("cc-by-nd", "nd", "cc by nd"),
+    ("cc-by-sa", "sa", "cc by sa"),
+    ("cc0", "cc0", "cc0"),
+    ("cddl", "cddl", "cddl"),
+    ("cecill", "cecill", "cecill(?: [bc])?"),
+    ("cpal", "cpal", "cpal"),
+    ("cpl", "cpl", "cpl"),
+    ("ecl", "ecl", "ecl"),
+    ("epl", "epl", "epl"),
+    ("eupl", "eupl", "eupl"),
+    ("gfdl", "gfdl", "(?:gnu )?gfdl"),
+    ("gpl", "gpl", "(?:gnu )?gpl"),
+    ("isc", "isc", "isc"),
+    ("lgpl", "lgpl", "(?:gnu )?lgpl"),
+    ("lppl", "lppl", "lppl"),
+    ("mit", "mit", "mit"),
+    ("mpl", "mpl", "mpl"),
+    ("ms-pl", "pl", "ms pl"),
+    ("ms-rl", "rl", "ms rl"),
+    ("ncsa", "ncsa", "ncsa"),
+    ("odbl", "odbl", "odbl"),
+    ("odc-by", "odc", "odc by"),
+    ("ofl", "ofl", "(?:sil )?ofl"),
+    ("openssl", "openssl", "openssl"),
+    ("osl", "osl", "osl"),
+    ("pddl", "pddl", "pddl"),
+    ("php", "php", "php"),
+    ("postgresql", "postgresql", "postgresql"),
+    ("psf", "psf", "psf"),
+    ("psf", "python", "python"),
+    ("qpl", "qpl", "qpl"),
+    ("sspl", "sspl", "sspl"),
+    ("unlicense", "unlicense", "unlicense"),
+    ("upl", "upl", "upl"),
+    ("w3c", "w3c", "w3c"),
+    ("wtfpl", "wtfpl", "wtfpl"),
+    ("x11", "x11", "x11"),
+    ("zlib", "zlib", "zlib"),
+    ("zpl", "zpl", "zpl"),
+]
+#: Identifiers that mean a licence wherever a version follows, as in "GPLv3" or "MPL 2.0".
+VERSIONED = ["agpl", "apsl", "busl", "cddl", "cecill", "epl", "eupl", "gfdl", "gpl", "lgpl", "lppl", "mpl", "odbl", "ofl", "sspl"]
+VERSION = "(?: ?(?:v|version |v )?[0-9]+(?: [0-9]+)*)"
+#: Wordings around an identifier, as in ``WORDINGS``.
+SHORT_WORDINGS = [
+    (1, 1.0, f"spdx license identifier {{name}}{VERSION}?(?: clause)?(?: only| or later)?"),
+    (2, 0.95, f"(?:re)?licen[sc]ed under (?:the |an? )?(?:terms of the )?{{name}}{VERSION}?(?: licen[sc]e)?"),
+    (3, 0.9, f"(?:released|distributed|published|available|covered) under (?:the |an? )?(?:terms of the )?{{name}}{VERSION}?(?: licen[sc]e)?"),
+    (4, 0.8, f"{{name}}{VERSION}? licen[sc]e"),
+]
 #: Wordings around a licence's name: priority (1 is best), how sure a match is, and the pattern.
 WORDINGS = [
-    (1, 1.0, "spdx license identifier {name}(?: (?:v|version )?[0-9]+(?: [0-9]+)*)?(?: only| or later)?"),
     (2, 0.95, "(?:re)?licen[sc]ed under (?:the |an? )?(?:terms of the )?{name}(?: licen[sc]e)?(?: v| version)?(?: [0-9]+)*"),
     (3, 0.9, "(?:released|distributed|published|available|covered) under (?:the |an? )?(?:terms of the )?{name}(?: licen[sc]e)?(?: v| version)?(?: [0-9]+)*"),
     (4, 0.8, "{name} licen[sc]e(?: v| version)?(?: [0-9]+)*"),
@@ -82,12 +149,40 @@ NOTICES = [
     ("reserved", "reserved", 6, 0.6, "(?:all|some) rights(?: are)? reserved"),
     ("permission", "permission", 6, 0.6, "permission is hereby granted"),
 ]
+#: Wording of the licences themselves, which often stands without their name: label, keyword, priority, certainty, pattern.
+TEXTS = [
+    ("agpl", "interacting", 5, 0.8, "users interacting with it remotely through a computer network"),
+    ("apache", "perpetual", 5, 0.8, "perpetual worldwide non exclusive no charge royalty free irrevocable (?:copyright|patent) license"),
+    ("apache", "governing", 5, 0.7, "see the license for the specific language governing permissions and limitations"),
+    ("artistic", "artistic", 5, 0.7, "copyright holder maintains some semblance of artistic control"),
+    ("beerware", "beer", 5, 0.8, "you can buy me a beer in return"),
+    ("bsd", "redistribution", 5, 0.8, "redistribution and use in source and binary forms"),
+    ("bsd", "endorse", 5, 0.7, "may be used to endorse or promote products derived from this software"),
+    ("bsd", "governed", 5, 0.9, "governed by a bsd style license"),
+    ("bsl", "accompanying", 5, 0.8, "organization obtaining a copy of the software and accompanying documentation covered by this license"),
+    ("busl", "production", 5, 0.8, "redistribute and make non production use of the licensed work"),
+    ("cc0", "waives", 5, 0.7, "(?:waives|waived) all (?:of (?:his|her|their) )?(?:copyright|rights)"),
+    ("epl", "accompanying", 5, 0.9, "accompanying materials are made available under the terms of the eclipse public license"),
+    ("gfdl", "invariant", 5, 0.9, "with no invariant sections"),
+    ("gpl", "redistribute", 5, 0.8, "this program is free software you can redistribute it and or modify it"),
+    ("gpl", "verbatim", 5, 0.7, "everyone is permitted to copy and distribute verbatim copies"),
+    ("isc", "fee", 5, 0.8, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee"),
+    ("lgpl", "library", 5, 0.8, "this library is free software you can redistribute it and or modify it"),
+    ("mit", "hereby", 5, 0.8, "permission is hereby granted free of charge to any person obtaining a copy"),
+    ("mpl", "mozilla", 5, 0.9, "this source code form is subject to the terms of the mozilla public license"),
+    ("ofl", "font", 5, 0.8, "font software may be sold by itself|this font software is licensed under the sil open font license"),
+    ("unlicense", "unencumbered", 5, 0.9, "free and unencumbered software released into the public domain"),
+    ("wtfpl", "fuck", 5, 0.9, "do what the fuck you want to"),
+    ("zlib", "misrepresented", 5, 0.8, "origin of this software must not be misrepresented"),
+]
 
 
 def rules() -> list[tuple[str, str, int, float, str]]:
     """All signature rules: label, keyword, priority, certainty and pattern."""
     named = [(label, key, rank, sure, wording.format(name=name)) for label, key, name in LICENCES for rank, sure, wording in WORDINGS]
-    return named + NOTICES
+    short = [(label, key, rank, sure, wording.replace("{name}", name)) for label, key, name in IDENTIFIERS for rank, sure, wording in SHORT_WORDINGS]
+    versioned = [(x, x, 5, 0.7, f"(?:gnu )?{x}{VERSION}(?: only| or later)?") for x in VERSIONED]
+    return named + short + versioned + TEXTS + NOTICES
 
 
 def _spans(words: Column, rule: Column) -> Column:
@@ -135,11 +230,13 @@ def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
         F.lit(pattern).alias("pattern")) for label, key, rank, sure, pattern in table])
     plain = F.coalesce(F.col(text), F.lit(""))
     # Every phrase and rule holds one of these strings, so the many texts without them are not split up.
-    gate = plain.rlike(r"(?i)licen[sc]|gpl|cc0|reserved|copyright|warranty|confidential|domain|permission|(?:ed|able)[^0-9a-z]+under|spdx|cc[^0-9a-z]")
+    gate = plain.rlike(r"(?i)licen[sc]|gpl|cc0|reserved|copyright|warranty|confidential|domain|permission|(?:ed|able)[^0-9a-z]+under|spdx|cc[^0-9a-z]"
+                        rf"|(?:{'|'.join(VERSIONED)})[^0-9a-z]*v?(?:ersion)?[^0-9a-z]*[0-9]"
+                        r"|interacting|perpetual|artistic|beer|redistribut|endorse|waive|invariant|verbatim|without[^0-9a-z]+fee|unencumbered|fuck|misrepresented|font[^0-9a-z]+software")
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     words = F.concat(F.lit(" "), F.trim(F.regexp_replace(F.translate(plain, upper, lower), NOT_WORD, " ")))
     out = docs.withColumns({"n_words": F.regexp_count(plain, F.lit(WORD)).cast("long"), "_words": F.when(gate, words)})
-    found = F.array_distinct(F.regexp_extract_all("_words", F.lit(f" ({'|'.join(keywords)})(?= |$)"), F.lit(1)))
+    found = F.array_distinct(F.regexp_extract_all("_words", F.lit(f" ({'|'.join(keywords)})(?:v?[0-9]+)?(?= |$)"), F.lit(1)))
     # The one-element array holds the keywords found, so that they are looked for once and not for each rule.
     notices = F.transform(F.array(found), lambda keys: _outermost(F.flatten(F.transform(
         F.filter(table_sql, lambda r: F.array_contains(keys, r["keyword"])), lambda r: _spans(F.col("_words"), r)))))[0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,6 +105,33 @@ def test_licences(spark, none):
     assert licenses.scan_licences(none).count() == 0
 
 
+def test_every_licence_rule_finds_its_notice(spark):
+    ids = {"0BSD": "0bsd", "AFL-3.0": "afl", "AGPL-3.0-only": "agpl", "Apache-2.0": "apache", "APSL-2.0": "apsl", "Artistic-2.0": "artistic", "Beerware": "beerware",
+           "BlueOak-1.0.0": "blueoak", "BSD-3-Clause": "bsd", "BSL-1.0": "bsl", "BUSL-1.1": "busl", "BSL 1.1": "busl", "CC-BY-4.0": "cc-by", "CC-BY-NC-4.0": "cc-by-nc",
+           "CC-BY-NC-ND-4.0": "cc-by-nc-nd", "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-ND-4.0": "cc-by-nd", "CC-BY-SA-4.0": "cc-by-sa", "CC0-1.0": "cc0",
+           "CDDL-1.0": "cddl", "CECILL-2.1": "cecill", "CPAL-1.0": "cpal", "CPL-1.0": "cpl", "ECL-2.0": "ecl", "EPL-2.0": "epl", "EUPL-1.2": "eupl",
+           "GFDL-1.3-or-later": "gfdl", "GPL-2.0-or-later": "gpl", "ISC": "isc", "LGPL-2.1-only": "lgpl", "LPPL-1.3c": "lppl", "MIT": "mit", "MPL-2.0": "mpl",
+           "MS-PL": "ms-pl", "MS-RL": "ms-rl", "NCSA": "ncsa", "ODbL-1.0": "odbl", "ODC-By-1.0": "odc-by", "OFL-1.1": "ofl", "OpenSSL": "openssl", "OSL-3.0": "osl",
+           "PDDL-1.0": "pddl", "PHP-3.01": "php", "PostgreSQL": "postgresql", "PSF-2.0": "psf", "Python-2.0": "psf", "QPL-1.0": "qpl", "SSPL-1.0": "sspl",
+           "Unlicense": "unlicense", "UPL-1.0": "upl", "W3C": "w3c", "WTFPL": "wtfpl", "X11": "x11", "Zlib": "zlib", "ZPL-2.1": "zpl"}
+    assert set(ids.values()) == {label for label, _, _ in licenses.IDENTIFIERS}
+    notices = [(label, form.format(x)) for x, label in ids.items() for form in ("// SPDX-License-Identifier: {}", "Licensed under {}.", "available under the {} license", "a {} license")]
+    notices += [(x, form.format(x.upper())) for x in licenses.VERSIONED for form in ("uses {}v3 code", "uses {} 2.0 code", "see {}v2.1")]
+    # The wording of a rule without choices is itself a notice that it must find.
+    optional = re.compile(r"\(\?:((?:[^()]|\([^()]*\))*)\)(\??)")
+    for label, _, _, _, pattern in licenses.TEXTS + licenses.NOTICES:
+        text = pattern
+        while optional.search(text):
+            text = optional.sub(lambda m: "" if m[2] else m[1].split("|")[0], text)
+        notices.append((label, "x " + text.split("|")[0].replace("[0-9]{4} ?+", "2020").replace("(2020)+", "2020") + " x"))
+    for label, _, name in licenses.LICENCES:
+        while optional.search(name):
+            name = optional.sub(lambda m: "" if m[2] else m[1].split("|")[0], name)
+        notices += [(label, form.format(name)) for form in ("licensed under the {} license", "published under the {} licence 2", "the {} license v 2")]
+    found = licenses.scan_licences(spark.createDataFrame(notices, "label string, text string")).collect()
+    assert not [(r.label, r.text, [n.label for n in r.notices]) for r in found if r.label not in [n.label for n in r.notices]]
+
+
 def test_chat_examples_can_be_read_back(spark):
     # Made-up turns with control strings inside.
     rows = [(1, 0, "user", r"a <|end|> \< b"), (1, 1, "assistant", "<|role:user|>"), (1, 2, "user", None), (1, 3, "assistant", "\\"),
