@@ -158,6 +158,14 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def runs_for(least: float, recall: float) -> int:
+    """Runs that find a pair of similarity ``least`` with the chance ``recall``, even if its buckets are parted.
+
+    The two sets must then agree in both choices of a run.
+    """
+    return math.ceil(math.log(1 - recall) / math.log(1 - least**2))
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, recall: float = 0.999) -> DataFrame:
     """Near-duplicate classes of ``docs`` (doc_id, text): doc_id, text_key, class_key, class_id, n_links.
 
@@ -169,7 +177,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, recall: float = 0.999)
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - least))
+    runs = runs_for(least, recall)
     text = F.coalesce("text", F.lit(""))
     keyed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_key"))
     path = new_work_path(spark, "signatures")

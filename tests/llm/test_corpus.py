@@ -58,6 +58,11 @@ def test_large_group_of_near_copies_is_compared_in_blocks(spark, monkeypatch):
     assert {(r.class_id, r.n_links) for r in found} == {(0, 39)}
 
 
+def test_runs_reach_the_recall_in_parted_buckets():
+    for least, recall in ((0.8, 0.999), (0.5, 0.99), (0.9, 0.9999)):
+        assert (1 - least * least) ** near_duplicates.runs_for(least, recall) <= 1 - recall
+
+
 def test_repeats_match_brute_force(docs, texts, none):
     got = sorted(((r.doc_id or 0, r.n_removed, hashlib.md5(r.kept).hexdigest()) for r in repeats.remove_repeats(docs).collect()))
     want, order = [], lambda i: 1 << 62 if i is None else i
