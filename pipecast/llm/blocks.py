@@ -65,11 +65,14 @@ class Block:
     data: np.ndarray
     bounds: np.ndarray
 
-    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Hash of every word, the text it stands in, and the first word of each text."""
-        low = LOWER[self.data]
+    def words(self, fold: np.ndarray = LOWER, word_byte: np.ndarray = WORD_BYTE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Hash of every word, the text it stands in, and the first word of each text.
+
+        A word is a run of bytes that ``word_byte`` marks once ``fold`` has replaced each byte.
+        """
+        low = fold[self.data]
         inside = np.zeros(len(low) + 2, bool)
-        inside[1:-1] = WORD_BYTE[low]
+        inside[1:-1] = word_byte[low]
         opens, closes = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
         edges = self.bounds[1:-1]
         edges = edges[(edges > 0) & (edges < len(low))]

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pipecast.llm import decontamination, licenses, near_duplicates, packing, quality, repeats, toxicity, wrappers
+from pipecast.llm import alignment, decontamination, divergence, licenses, near_duplicates, packing, quality, repeats, toxicity, wrappers
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -75,3 +75,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token groups of every document under two tokenizers, and how usual their links are."""
+    aligned = alignment.align_tokens(read(spark, data_dir, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def text_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plain measures of every document, its distance from its language, and whether it is kept."""
+    return divergence.judge_texts(read(spark, data_dir, "documents"))
