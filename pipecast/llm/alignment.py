@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import zlib
 from collections.abc import Iterable, Iterator
 from itertools import chain
 
@@ -28,10 +29,8 @@ from pyspark.sql import functions as F
 from pipecast.llm.blocks import blocks, totals
 from pipecast.session import new_work_path
 
-#: Bytes of text in a chunk; a longer single text is a chunk of its own.
-CHUNK_BYTES = 4 << 20
 #: Words that a task remembers; beyond that it starts afresh with the next chunk.
-WORDS_KEPT = 500_000
+WORDS_KEPT = 300_000
 #: Words that are encoded as one text.
 TOGETHER = 500
 #: How a byte-level vocabulary cuts text before it merges bytes.
@@ -176,12 +175,12 @@ def texts_with_pair(listed: _WordList, words: np.ndarray, n_words: np.ndarray) -
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32, first the lowest byte of each, then the next: most are small, so this compresses well."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Numbers below 2**32, compressed: first the lowest byte of each, then the next, as most are small."""
+    return zlib.compress(np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T), 1)
 
 
 def _unpack(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
 
 
 def _one_list(values: pa.Array) -> pa.Array:
@@ -247,7 +246,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
         folder = os.environ.get("TOKENIZER_DIR", "")
         tokenizers = Tokenizers(a_path or os.path.join(folder, "byte_bpe_50k.json"), b_path or os.path.join(folder, "piece_bpe_32k.model"))
         known = Vocabulary(tokenizers)
-        for k, block in enumerate(blocks(batches, size=CHUNK_BYTES)):
+        for k, block in enumerate(blocks(batches)):
             if len(known.number) > WORDS_KEPT:
                 known = Vocabulary(tokenizers)
             texts = block.batch.column("text").to_pylist()
