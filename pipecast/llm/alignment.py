@@ -29,6 +29,8 @@ from pyspark.sql import functions as F
 from pipecast.llm.blocks import blocks, totals
 from pipecast.session import new_work_path
 
+#: Bytes of text in a chunk; a longer single text is a chunk of its own.
+CHUNK_BYTES = 2 << 20
 #: Words that a task remembers; beyond that it starts afresh with the next chunk.
 WORDS_KEPT = 300_000
 #: Words that are encoded as one text.
@@ -246,7 +248,7 @@ def align_tokens(docs: DataFrame, a_path: str | None = None, b_path: str | None
         folder = os.environ.get("TOKENIZER_DIR", "")
         tokenizers = Tokenizers(a_path or os.path.join(folder, "byte_bpe_50k.json"), b_path or os.path.join(folder, "piece_bpe_32k.model"))
         known = Vocabulary(tokenizers)
-        for k, block in enumerate(blocks(batches)):
+        for k, block in enumerate(blocks(batches, size=CHUNK_BYTES)):
             if len(known.number) > WORDS_KEPT:
                 known = Vocabulary(tokenizers)
             texts = block.batch.column("text").to_pylist()

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are worked on at once; a longer single text is a block of its own.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _BASE = 0x9E3779B97F4A7C15
 _rng = np.random.default_rng(7)

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pipecast.llm.blocks import BLOCK_BYTES, blocks, mix, powers, running_hash, span_hash
+from pipecast.llm.blocks import blocks, mix, powers, running_hash, span_hash
 from pipecast.session import new_work_path
 
 LENGTH, ANCHOR, SHALLOW = 50, 18, 16
-#: Passages cut out at a time.
+#: Passages cut out, or hashed, at a time.
 RUNS = 100_000
+#: Bytes of passages that are compared at once; those of one anchor stay together.
+PIECE_BYTES = 2 << 20
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 
 
@@ -138,7 +140,7 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return
     table = pa.Table.from_batches(rows)
     # Only passages of one anchor can share strings, so the anchors are dealt to pieces of bounded size.
-    pieces = 1 + table.column("passage").nbytes // BLOCK_BYTES
+    pieces = 1 + table.column("passage").nbytes // PIECE_BYTES
     piece = table.column("anchor").to_numpy() % pieces
     for k in range(pieces):
         part = table.filter(pa.array(piece == k))
@@ -146,23 +148,34 @@ def _repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _compared(part.combine_chunks())
 
 
+def _bytes(passages: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of passages one after another, and where each begins and ends."""
+    bounds = np.frombuffer(passages.buffers()[1], np.int64)[passages.offset : passages.offset + len(passages) + 1]
+    return np.frombuffer(passages.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def _hashes(passages: pa.LargeBinaryArray) -> np.ndarray:
+    data, bounds = _bytes(passages)
+    return span_hash(running_hash(_CODES[data]), bounds[:-1], bounds[1:])
+
+
 def _compared(table: pa.Table) -> pa.RecordBatch:
     """The parts of passages that a smaller id has, among passages of some anchors."""
     key, doc_id, begin = (table.column(c).to_numpy() for c in ("text_key", "id", "begin"))
     passage = table.column("passage").combine_chunks().cast(pa.large_binary())
-    bounds = np.frombuffer(passage.buffers()[1], np.int64)[passage.offset : passage.offset + len(passage) + 1]
-    data = np.frombuffer(passage.buffers()[2], np.uint8)
-    running = running_hash(_CODES[data])
-    same = span_hash(running, bounds[:-1], bounds[1:])
+    length = np.diff(_bytes(passage)[1])
     # Of equal passages, the one with the smallest id stands for all; the others are repeated whole.
+    same = np.concatenate([_hashes(passage.slice(low, RUNS)) for low in range(0, len(passage), RUNS)])
     order = np.lexsort((doc_id, same))
     new = np.ones(len(order), bool)
     new[1:] = same[order][1:] != same[order][:-1]
     first = order[new]
     of = np.empty(len(order), np.int64)
     of[order] = np.cumsum(new) - 1
-    size = np.diff(bounds)[first] - LENGTH + 1
-    start = np.repeat(bounds[first], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
+    data, bounds = _bytes(passage.take(pa.array(first)))
+    running = running_hash(_CODES[data])
+    size = np.diff(bounds) - LENGTH + 1
+    start = np.repeat(bounds[:-1], size) + np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
     owner = np.repeat(np.arange(len(first)), size)
     # Strings that stand there once are not repeated, so only the others are put in order.
     whole = span_hash(running, start, start + LENGTH)
@@ -180,7 +193,7 @@ def _compared(table: pa.Table) -> pa.RecordBatch:
     gap[1:] = (np.diff(start[taken]) > 1) | (owner[taken][1:] != owner[taken][:-1])
     a = taken[gap]
     b = taken[np.append(np.flatnonzero(gap)[1:], len(taken)) - 1] if len(taken) else a
-    low, high, part = start[a] - bounds[first][owner[a]], start[b] - bounds[first][owner[b]] + LENGTH, owner[a]
+    low, high, part = start[a] - bounds[owner[a]], start[b] - bounds[owner[b]] + LENGTH, owner[a]
     copy = np.flatnonzero(doc_id > doc_id[first][of])
     origin = np.flatnonzero(doc_id == doc_id[first][of])
     left, right = np.searchsorted(part, of[origin]), np.searchsorted(part, of[origin], "right")
@@ -189,7 +202,7 @@ def _compared(table: pa.Table) -> pa.RecordBatch:
     row = np.repeat(origin, n)
     return pa.RecordBatch.from_arrays(
         [pa.array(np.concatenate(x)) for x in (
-            (key[copy], key[row]), (begin[copy], begin[row] + low[at]), (begin[copy] + np.diff(bounds)[copy], begin[row] + high[at]))],
+            (key[copy], key[row]), (begin[copy], begin[row] + low[at]), (begin[copy] + length[copy], begin[row] + high[at]))],
         ["text_key", "low", "high"])
 
 
