@@ -137,6 +137,24 @@ EXPORT_CONTENT_COLUMNS: tuple[str, ...] = (
     "created_on",
 )
 
+# Header of each column in the CRM's own export files.
+EXPORT_HEADERS: dict[str, str] = {
+    "dt_date": "DT Date",
+    "op_opportunity": "OP Opportunity",
+    "industry": "Industry",
+    "region_n": "Region N",
+    "account": "Account",
+    "ca_campaign": "CA Campaign",
+    "customer_type": "Customer Type",
+    "own_owner": "OWN Owner",
+    "product_code": "Product Code",
+    "price": "Price",
+    "quantity": "Quantity",
+    "value": "Value",
+    "estimated_close": "Estimated Close Month (Step 1)",
+    "created_on": "Created on",
+}
+
 # Export columns replaced by neutral names during cleaning, with the prefix of the name.
 PSEUDONYM_COLUMNS: tuple[tuple[str, str], ...] = (
     ("industry", "Industry"),

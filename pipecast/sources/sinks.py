@@ -10,13 +10,13 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: li
     written files instead of recomputing the plan (this also cuts lineage)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        writer = writer.options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
     reader = df.sparkSession.read.format(fmt)
     if fmt == "csv":
-        reader = reader.schema(df.schema).option("header", "true")
+        reader = reader.schema(df.schema).options(header="true", escape='"', multiLine="true")
     return reader.load(path)
 
 

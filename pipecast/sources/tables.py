@@ -8,10 +8,15 @@ given explicitly, so no job depends on inference.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pipecast import config
+from pipecast.sources.delimited import read_by_header
+
 _S = T.StringType()
 
 EXPORT_LINE_SCHEMA = T.StructType(
@@ -45,6 +50,7 @@ EXPORT_STAGE_SCHEMA = T.StructType(
     [T.StructField("dt_date", _S), T.StructField("op_opportunity", _S), T.StructField("sg_stage", _S)]
 )
 
+_NO_HEADERS: Mapping[str, str] = {}
 _MONEY = T.DecimalType(18, 2)
 
 SNAPSHOT_SCHEMA = T.StructType(
@@ -109,18 +115,25 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, **csv_options) -> DataFrame:
+def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str, sep: str = ",", headers: Mapping[str, str] = _NO_HEADERS) -> DataFrame:
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # Text is kept exactly: leading and trailing spaces are data. Columns are found by
-        # their names in the header, whatever their order; a missing one is an error.
-        options = dict(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false", **csv_options)
-        rows = spark.read.options(**options).csv(path)
-        return rows.select(*[F.col(f"`{field.name}`").cast(field.dataType).alias(field.name) for field in schema])
+        rows = read_by_header(spark, path, {field.name: headers.get(field.name, field.name) for field in schema}, sep)
+        return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
     raise ValueError(f"unsupported format {fmt!r}")
 
 
+def read_export_files(spark: SparkSession, path: str, file_name: str = r"([^/]*)$") -> DataFrame:
+    """The CRM's own weekly export files: ``;``-separated text with the CRM's headers, in any order.
+
+    Returns all values as text, and ``source_file``, the part of a file's path that the
+    pattern ``file_name`` marks. Columns with other headers are ignored.
+    """
+    rows = read_by_header(spark, path, config.EXPORT_HEADERS, sep=";")
+    return rows.select(F.regexp_extract("file", file_name, 1).alias("source_file"), *config.EXPORT_HEADERS)
+
+
 def read_export_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw export lines, every business value as text."""
     return _read(spark, path, EXPORT_LINE_SCHEMA, fmt, sep=";")
@@ -131,9 +144,12 @@ def read_export_stages(spark: SparkSession, path: str, fmt: str = "parquet") ->
     return _read(spark, path, EXPORT_STAGE_SCHEMA, fmt, sep=";")
 
 
-def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Weekly snapshot lines in canonical form, with their leading row label."""
-    return _read(spark, path, SNAPSHOT_SCHEMA, fmt, sep=",")
+def read_snapshots(spark: SparkSession, path: str, fmt: str = "parquet", labelled: bool = True) -> DataFrame:
+    """Weekly snapshot lines in canonical form, with their leading row label.
+
+    With ``labelled=False``, the row label of a CSV file is its column without a header.
+    """
+    return _read(spark, path, SNAPSHOT_SCHEMA, fmt, headers=_NO_HEADERS if labelled else {"row_label": ""})
 
 
 def read_stage_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 from decimal import Decimal
+from pathlib import Path
 
+import pytest
+
+from pipecast import config
 from pipecast.sources import (
     EXPORT_LINE_SCHEMA,
     SNAPSHOT_SCHEMA,
+    read_export_files,
     read_export_lines,
     read_snapshots,
     write_snapshots,
@@ -59,3 +64,36 @@ def test_write_table_returns_written_rows(spark):
     df = spark.range(5)
     folder = tempfile.mkdtemp(prefix="run-table-")
     assert sorted(r[0] for r in write_table(df, folder).collect()) == list(range(5))
+
+
+def _file(folder: Path, name: str, headers: list[str], *lines: list[str], start: str = "") -> None:
+    quoted = ['"' + value.replace('"', '""') + '"' for row in (headers, *lines) for value in row]
+    rows = [";".join(quoted[i : i + len(headers)]) for i in range(0, len(quoted), len(headers))]
+    (folder / name).write_bytes((start + "\n".join(rows) + "\n").encode())
+
+
+def test_export_files_are_read_by_their_own_headers(spark, tmp_path):
+    headers = list(config.EXPORT_HEADERS.values())
+    # Made-up values that a careless reader would change.
+    values = [' 03.01.2019', "007", "a;b", 'say "hi"', "line\r\nbreak\n", "", "ß€ ", "NULL", "#1", "1.50", "\\", "TBD", "'x'", "-"]
+    _file(tmp_path, "movement_a.csv", headers, values, values)
+    _file(tmp_path, "movement_b+c d.csv", ["Remark", *headers[::-1]], ["other", *values[::-1]], start="\ufeff")
+    _file(tmp_path, "movement_e.csv", headers)
+    rows = read_export_files(spark, str(tmp_path)).collect()
+    want = tuple(v or None for v in values)
+    assert sorted(tuple(r) for r in rows) == sorted([("movement_a.csv", *want)] * 2 + [("movement_b+c d.csv", *want)])
+
+
+def test_export_file_without_a_header_is_refused(spark, tmp_path):
+    headers = list(config.EXPORT_HEADERS.values())
+    _file(tmp_path, "whole.csv", headers, headers)
+    _file(tmp_path, "broken.csv", headers[:-1], headers[:-1])
+    with pytest.raises(Exception, match=r"broken.csv has no column with the header 'Created on'"):
+        read_export_files(spark, str(tmp_path)).collect()
+
+
+def test_snapshot_files_may_leave_the_row_label_without_a_header(spark, tmp_path):
+    names = [f.name for f in SNAPSHOT_SCHEMA][1:]
+    (tmp_path / "snapshots.csv").write_text(f",{','.join(names)}\n17,2021-02-11,GEN-1{',' * (len(names) - 2)}\n")
+    row = read_snapshots(spark, str(tmp_path), fmt="csv", labelled=False).collect()[0]
+    assert (row.row_label, row.upload_date, row.opportunity_name, row.stage) == (17, dt.date(2021, 2, 11), "GEN-1", None)
