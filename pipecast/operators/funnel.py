@@ -115,6 +115,45 @@ def weekly_stage_snapshots(
     )
 
 
+def weekly_values(events: DataFrame, weekly: DataFrame) -> DataFrame:
+    """Add to weekly snapshots each deal's ``value``: the last volume logged by the end of the
+    date (UTC), 0 if there is none.
+
+    Each volume is dated to the first snapshot that can see it, and carried forward from there.
+    """
+    start = weekly.where("week_no = 0").select("opportunity_name", F.col("snapshot_date").alias("_start"))
+    known = events.where(F.col("volume").isNotNull()).join(start, "opportunity_name")
+    weeks = F.greatest(F.ceil(F.datediff(utc_date("changed_at"), "_start") / 7), F.lit(0)).cast("int")
+    latest = known.groupBy("opportunity_name", weeks.alias("week_no")).agg(
+        F.max_by("volume", F.struct("changed_at", "event_id", "recorded_at")).alias("_volume"))
+    so_far = Window.partitionBy("opportunity_name").orderBy("week_no")
+    value = F.coalesce(F.last("_volume", ignorenulls=True).over(so_far), F.lit(0).cast("decimal(18,2)"))
+    return weekly.join(latest, ["opportunity_name", "week_no"], "left").withColumn("value", value).drop("_volume")
+
+
+def open_value_waterfall(valued: DataFrame) -> DataFrame:
+    """What changed the value of open deals from each weekly snapshot to the next.
+
+    ``valued`` comes from ``weekly_values``. The closing value of a week is the opening value
+    of the next.
+    """
+    before = F.lag("value").over(Window.partitionBy("opportunity_name").orderBy("week_no"))
+    rows = valued.withColumn("_before", before)
+    is_open, was_open = ~F.col("stage").isin(*config.CLOSED_STAGES), ~F.col("previous_stage").isin(*config.CLOSED_STAGES)
+    first = F.col("week_no") == 0
+    parts = {
+        "opening": (was_open, F.col("_before")),
+        "new_value": (is_open & first, F.col("value")),
+        "reopened": (is_open & ~was_open, F.col("value")),
+        "revalued": (is_open & was_open, F.col("value") - F.col("_before")),
+        "won": (was_open & (F.col("stage") == config.WON), F.col("_before")),
+        "lost": (was_open & (F.col("stage") == config.LOST), F.col("_before")),
+        "closing": (is_open, F.col("value")),
+    }
+    total = lambda when, value: F.coalesce(F.sum(F.when(when, value)), F.lit(0)).cast("decimal(38,2)")
+    return rows.groupBy("snapshot_date").agg(*[total(*part).alias(name) for name, part in parts.items()])
+
+
 def stage_transition_matrix(weekly: DataFrame, tiers: DataFrame) -> DataFrame:
     """Weekly transition probabilities from each open stage, per segment tier."""
     moves = weekly.filter(F.col("previous_stage").isin(*config.OPEN_STAGES)).join(

@@ -97,3 +97,24 @@ WHERE p.spell < p.last_spell
   AND p.stage IN ('1. Marketing', '2. Prospect', '3. Discovery', '4. Identify Pains', '5. Value Proposition', '6. Final bid')
 GROUP BY ALL
 """
+
+OPEN_VALUE_WATERFALL_SQL = FUNNEL_CTES + """
+, valued AS (
+    SELECT w.opportunity_name, w.snapshot_date, w.stage, w.stage IN ('Won', 'Lost') AS closed, coalesce((
+        SELECT arg_max(e.volume, (e.changed_at, e.event_id, e.recorded_at)) FROM stage_events e
+        WHERE e.opportunity_name = w.opportunity_name AND e.volume IS NOT NULL
+          AND CAST(e.changed_at AT TIME ZONE 'UTC' AS DATE) <= w.snapshot_date), 0) AS value
+    FROM weekly w
+)
+SELECT n.snapshot_date,
+       CAST(coalesce(sum(b.value) FILTER (NOT b.closed), 0) AS DECIMAL(38, 2)) AS opening,
+       CAST(coalesce(sum(n.value) FILTER (NOT n.closed AND b.stage IS NULL), 0) AS DECIMAL(38, 2)) AS new_value,
+       CAST(coalesce(sum(n.value) FILTER (NOT n.closed AND b.closed), 0) AS DECIMAL(38, 2)) AS reopened,
+       CAST(coalesce(sum(n.value - b.value) FILTER (NOT n.closed AND NOT b.closed), 0) AS DECIMAL(38, 2)) AS revalued,
+       CAST(coalesce(sum(b.value) FILTER (NOT b.closed AND n.stage = 'Won'), 0) AS DECIMAL(38, 2)) AS won,
+       CAST(coalesce(sum(b.value) FILTER (NOT b.closed AND n.stage = 'Lost'), 0) AS DECIMAL(38, 2)) AS lost,
+       CAST(coalesce(sum(n.value) FILTER (NOT n.closed), 0) AS DECIMAL(38, 2)) AS closing
+FROM valued n
+LEFT JOIN valued b ON b.opportunity_name = n.opportunity_name AND b.snapshot_date = n.snapshot_date - 7
+GROUP BY n.snapshot_date
+"""

@@ -11,6 +11,7 @@ from pipecast import config
 from pipecast.functions import month_start, round_days
 from pipecast.ml import features as feat
 from pipecast.ml import forecast as fc
+from pipecast.ml.walk_forward import walk_forward
 from pipecast.ml.split import group_holdout_split as _holdout
 from pipecast.operators import snapshots as snap
 from pipecast.plans.study import rollup
@@ -144,6 +145,11 @@ def model_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def walk_forward_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fiscal quarter, the skill of a win model fitted on what was known at its start."""
+    return walk_forward(rollup(spark, data_dir), new_work_path(spark, "walk_forward_win_model"))
+
+
 def fit_mlp_win_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Neural win classifier with the default settings (layers 100, 80, 60; relu;
     adam; L2 1e-4; early stopping) scored on the test rows; weights are saved."""

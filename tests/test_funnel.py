@@ -16,6 +16,7 @@ CASES = {
     "stage_transition_matrix": funnel_sql.STAGE_TRANSITION_MATRIX_SQL,
     "stage_entries_by_week": funnel_sql.STAGE_ENTRIES_BY_WEEK_SQL,
     "stage_dwell_weeks": funnel_sql.STAGE_DWELL_WEEKS_SQL,
+    "open_value_waterfall": funnel_sql.OPEN_VALUE_WATERFALL_SQL,
 }
 
 
@@ -79,3 +80,10 @@ def test_markov_trap_and_unreachable_states(spark):
     assert got["3. Discovery"]["win_probability"] == 0.0
     assert got["3. Discovery"]["expected_weeks"] is None
     assert np.isfinite(got["1. Marketing"]["win_probability"])
+
+
+def test_waterfall_adds_up(spark, odd_dir):
+    rows = sorted(funnel.open_value_waterfall(spark, odd_dir).collect())
+    for before, row in zip(rows, rows[1:]):
+        assert row.opening == before.closing
+        assert row.closing == row.opening + row.new_value + row.reopened + row.revalued - row.won - row.lost
