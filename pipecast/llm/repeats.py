@@ -21,7 +21,7 @@ from pipecast.session import new_work_path
 
 LENGTH, ANCHOR, SHALLOW = 50, 18, 16
 #: Passages cut out, or hashed, at a time.
-RUNS = 100_000
+RUNS = 20_000
 #: Bytes of passages that are compared at once; those of one anchor stay together.
 PIECE_BYTES = 2 << 20
 _CODES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
