@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipecast.llm import alignment, divergence, manifest
-from tests.llm.test_corpus import SCHEMA, docs, none, sentence, texts
+from tests.llm.test_corpus import docs, none, sentence, texts
 
 
 def _aligned(tokenizers: alignment.Tokenizers, text: str | None) -> list[tuple[list[int], list[int]]]:
