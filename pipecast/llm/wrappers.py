@@ -3,11 +3,13 @@
 A page is a stream of opened and closed elements and text slots. Streams of one host are
 aligned one after another: what differs becomes optional, what follows itself becomes a
 repeated group. The result, a regular expression without alternatives, describes all
-pages of the host, and its text slots are then told apart: article or surroundings.
+pages of the host. A text that is the same on all of them belongs to the template, like a
+notice or a slogan; the slots whose text differs are told apart: article or surroundings.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -34,7 +36,9 @@ CLOSES = {"li": "li", "dt": "dd", "dd": "dt", "tr": "tr", "td": "td", "th": "th"
 SURROUNDINGS = {"head", "nav", "footer", "aside", "form", "menu", "dialog"}
 _ABOUT = re.compile(
     r"(?:^|[-_. ])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disclaimer|footer|hidden|login|menu|modal|nav|navbar|navigation|"
-    r"newsletter|notices?|pagination|popup|promo|related|replies|search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|tags|toc|toolbar|widget)(?:$|[-_. ])")
+    r"newsletter|notices?|pagination|popup|promo|related(?![-_ ]work)|replies|search|share|sharing|sidebar|social|sponsored|sponsor|subscribe|tags|toc|toolbar|widget)(?:$|[-_. ])")
+#: Fewer differing pages don't show which texts belong to a host's template.
+TEMPLATE_PAGES = 4
 #: Path down to a main element that doesn't stand in a menu, a footer or the like.
 _MAIN = re.compile(r"(?:(?!(?:head|nav|footer|aside|menu|dialog)[./])[^/]+/)*?(?:(?:article|main)(?:\.[^/]*)?|[^/]*\.main)(?=/|$)")
 
@@ -153,7 +157,8 @@ def article_blocks(found: list[tuple[str, str, bool]]) -> list[str]:
     The article is what the page's main elements hold, without inner elements for something
     else. Names around a main element exclude it only if another one is longer. A page
     without main elements keeps all that is neither a menu nor named for something else; if
-    nothing is left, the names are those of the layout and don't count.
+    nothing is left, the names are those of the layout and don't count. There, a block of
+    links alone is a menu, unless it is a paragraph.
     """
     mains = [m[0] if (m := _MAIN.match(path)) else None for path, _, _ in found]
     size: dict[str | None, int] = {}
@@ -161,7 +166,7 @@ def article_blocks(found: list[tuple[str, str, bool]]) -> list[str]:
     for (path, text, link), main in zip(found, mains, strict=True):
         if main:
             size[main] = size.get(main, 0) + len(text)
-        elif not link and "header" not in re.split(r"[/.]", path):
+        elif (not link or path.rpartition("/")[2].partition(".")[0] == "p") and "header" not in re.split(r"[/.]", path):
             plain.append((path, text))
     outside = [text for path, text in plain if not _aside(path)]
     longest = max(size, key=size.__getitem__, default=None)
@@ -172,41 +177,60 @@ def article_blocks(found: list[tuple[str, str, bool]]) -> list[str]:
     return outside or [text for path, text in plain if not _aside(path, names=False)]
 
 
-def _merge(rows: Iterable[tuple[str, str]]) -> dict[str, list]:
+def _fixed_key(path: str, text: str) -> str:
+    return hashlib.blake2b(f"{path}\n{text}".encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _structure(page: str) -> tuple[str, list[str]]:
+    """Wrapper of a single page, and keys of the texts in its slots."""
+    found = list(page_blocks(page))
+    return json.dumps(fold([path + "@" * link for path, _, link in found])), sorted({_fixed_key(path, text) for path, text, _ in found})
+
+
+def _merge(rows: Iterable[tuple[str, str, Iterable[str], int]]) -> pd.DataFrame:
+    """One row a host from rows of host, wrapper, keys of fixed texts and number of pages."""
     found: dict[str, list] = {}
     seen: dict[str, set[str]] = {}
-    for host, wrapper in rows:
+    fixed: dict[str, set[str]] = {}
+    pages: dict[str, int] = {}
+    for host, wrapper, texts, n in rows:
+        fixed[host] = fixed[host].intersection(texts) if host in fixed else set(texts)
+        pages[host] = pages.get(host, 0) + n
         if wrapper in seen.setdefault(host, set()):
             continue
         seen[host].add(wrapper)
         own = json.loads(wrapper)
         found[host] = align(found[host], own) if host in found else own
-    return found
-
-
-def _structure(page: str) -> str:
-    return json.dumps(fold([path + "@" * link for path, _, link in page_blocks(page)]))
+    return pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()], "fixed": [sorted(fixed[h]) for h in found], "pages": [pages[h] for h in found]})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """One wrapper for each host, from all of its pages (host, html).
 
-    Each task aligns what it has of a host; those few wrappers are aligned in two steps, so
-    that no task gets all rows of a large host. Hosts without text have no wrapper.
+    ``fixed`` holds keys of the texts that stand in the same place on every page of the host,
+    and ``pages`` how many pages show that; a task counts equal pages once. Each task aligns
+    what it has of a host; those few wrappers are aligned in two steps, so that no task gets
+    all rows of a large host. Pages without text change nothing; hosts without text have no
+    wrapper.
     """
 
     def of_part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = zip(batch["host"], batch["html"].fillna("").map(_structure), strict=True)
-            found = _merge(rows)
-            yield pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]})
+            seen: set[tuple[str, int]] = set()
+            rows = []
+            for host, page in zip(batch["host"], batch["html"].fillna(""), strict=True):
+                wrapper, texts = _structure(page)
+                if texts and (same := (host, hash(tuple(texts)))) not in seen:
+                    seen.add(same)
+                    rows.append((host, wrapper, texts, 1))
+            if rows:
+                yield _merge(rows)
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        found = _merge(rows.sort_values("wrapper")[["host", "wrapper"]].itertuples(index=False))
-        return pd.DataFrame({"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]})
+        return _merge(rows.sort_values("wrapper")[["host", "wrapper", "fixed", "pages"]].itertuples(index=False))
 
-    kind = "host string, wrapper string"
-    parts = pages.select("host", "html").mapInPandas(of_part, kind).distinct()
+    kind = "host string, wrapper string, fixed array<string>, pages long"
+    parts = pages.select("host", "html").mapInPandas(of_part, kind)
     some = parts.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("salt")).applyInPandas(merged, kind)
     return some.groupBy("host").applyInPandas(merged, kind)
 
@@ -214,23 +238,33 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article of every row of ``pages`` (url, html).
 
-    White space within a block becomes one space and blocks are joined by a line end. Null
-    or empty html gives an empty text. A page without url belongs to the host "". All rows
-    and other columns stay; a column named ``text`` is replaced.
+    White space within a block becomes one space and blocks are joined by a line end. Texts
+    that stand on every page of a host are left out if it has ``TEMPLATE_PAGES`` differing
+    pages, unless they are over four fifths of a page's article. Null or empty html gives an empty text. A page
+    without url belongs to the host "", whose pages share no template. All rows and other
+    columns stay; a column named ``text`` is replaced.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.drop("text")
+    page = F.struct(*(F.col(f"`{c}`") for c in pages.columns)).alias("page")
     kept = F.udf(lambda w: sorted(set(slots(json.loads(w)))), "array<string>")
-    fields = infer_wrappers(pages.select(host.alias("host"), "html")).select(F.col("host").alias("_host"), kept("wrapper").alias("_slots"))
+    template = F.when((F.col("pages") >= TEMPLATE_PAGES) & (F.col("host") != ""), F.col("fixed"))
+    fields = infer_wrappers(pages.select(host.alias("host"), "html")).select("host", kept("wrapper").alias("slots"), template.alias("fixed"))
 
     def extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = []
-            for page, own in zip(batch.column("html").to_pylist(), batch.column("_slots").to_pylist(), strict=True):
-                own = set(own or ())
+            rows = batch.column("page")
+            for page, own, fixed in zip(rows.field("html").to_pylist(), batch.column("slots").to_pylist(), batch.column("fixed").to_pylist(), strict=True):
+                own, fixed = set(own or ()), set(fixed or ())
                 found = [(path, text, link) for path, text, link in page_blocks(page or "") if path + "@" * link in own]
-                texts.append("\n".join(article_blocks(found)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())], names=[*batch.schema.names[:-1], "text"])
-
-    joined = pages.withColumn("_host", host).join(fields, "_host", "left").select(*pages.columns, "_slots")
+                whole = article = article_blocks(found)
+                if fixed:
+                    article = article_blocks([block for block in found if _fixed_key(*block[:2]) not in fixed])
+                # Pages that share nearly everything are versions of one article.
+                texts.append("\n".join(article if 5 * sum(map(len, article)) >= sum(map(len, whole)) else whole))
+            yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(texts, pa.string())], names=[*names, "text"])
+
+    names = pages.columns
+    joined = pages.select(host.alias("host"), page).join(fields, "host", "left").select("page", "slots", "fixed")
     return joined.mapInArrow(extract, T.StructType([*pages.schema.fields, T.StructField("text", T.StringType())]))

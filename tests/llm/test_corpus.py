@@ -189,6 +189,32 @@ def test_page_text_without_main_element_and_with_layout_classes(spark):
     assert sorted(found, key=str) == sorted([(u, t) for u, (_, t) in pages.items()] + [(None, "one"), (None, "two")], key=str)
 
 
+def test_page_text_leaves_out_what_all_pages_of_a_host_say(spark):
+    # Made-up pages whose notices have no telling names.
+    def page(i):
+        return (f"<body><div class=x7>We use cookies &amp; more.</div><article><h1>Title {i}</h1><div>Printed   with care</div><section class='related-work'><p>Earlier {i}</section>"
+                f"<p><a href=/>Linked {i}</a></article><div>All rights are ours.</div>")
+
+    plain = "<body><nav><a href=/>m</a></nav><div><p><a href=/>Only a link</a><p>Said twice<p>Said twice</div><div><a href=/>menu</a></div>"
+    rows = [(f"http://many/{i}", page(i), "a", "b", "c") for i in range(20)] + [("http://many/3", page(3), None, None, None)]
+    rows += [(f"http://copies/{i}", page(0), "a", "b", "c") for i in range(6)] + [(f"http://few/{i}", page(i), "a", "b", "c") for i in range(2)]
+    rows += [("http://one/", plain, "a", "b", "c"), ("http://long/", "<p>" + "word " * 300_000, "a", "b", "c"), ("http://many/empty", None, "a", "b", "c")]
+    table = spark.createDataFrame(rows, "url string, html string, host string, page string, _slots string")
+    result = wrappers.extract_main_text(table)
+    assert result.columns == [*table.columns, "text"]
+    found = {}
+    for r in result.collect():
+        found.setdefault(r.url, []).append(r.text)
+        assert (r.host, r.page, r._slots) in (("a", "b", "c"), (None, None, None))
+    for i in range(20):
+        assert found[f"http://many/{i}"] == [f"Title {i}\nEarlier {i}\nLinked {i}"] * (2 if i == 3 else 1)
+    whole = "Title 0\nPrinted with care\nEarlier 0\nLinked 0"
+    assert {t for i in range(6) for t in found[f"http://copies/{i}"]} == {whole} == set(found["http://few/0"])
+    assert found["http://one/"] == ["Only a link\nSaid twice\nSaid twice"] and found["http://many/empty"] == [""]
+    assert found["http://long/"] == [("word " * 300_000).strip()]
+    assert wrappers.extract_main_text(table.limit(0)).count() == 0
+
+
 def test_fingerprints(docs):
     band = fingerprints.word_band(docs)
     prints = fingerprints.with_fingerprint(docs, "p", band).select("doc_id", "p")
