@@ -252,3 +252,18 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     rated = toxicity.fit_toxicity(docs, known).score(docs).join(truth, "doc_id").where("doc_id >= 200")
     assert rated.where("predicted = toxic").count() >= 97
     assert quality.score_quality(docs, known.limit(0)).where("keep").count() == 300
+
+
+def test_quality_handles_odd_rows_and_clashing_columns(spark):
+    # Made-up documents: nulls, empty, repeated and very long texts, and columns named like inner ones.
+    rows = [(i, sentence(i, 30) + (" %% $$" * 20 if i % 2 else ""), "s", "en", 9, "a", "b") for i in range(80)]
+    rows += [(None, None, None, None, None, None, None), (90, "", "s", "en", 0, "a", "b"), (1, rows[1][1], "s", "en", 9, "a", "b"), (91, sentence(91, 100_000), "s", "en", 9, "a", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, n_chars long, looks string, _text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(60)] + [(None, 1), (3, 7), (4, None)], "doc_id long, quality int")
+    scored = quality.score_quality(docs, labels, quality.CoTraining(rounds=2))
+    assert scored.columns == [*docs.columns, "text_score", "page_score", "score", "keep"]
+    found = scored.collect()
+    assert sorted((tuple(r[:7]) for r in found), key=str) == sorted(rows, key=str)
+    assert all(0 <= r.score <= 1 for r in found) and len({r.score for r in found if r.doc_id == 1}) == 1
+    assert sum(r.keep == (r.doc_id % 2 == 0) for r in found if r.doc_id is not None and 60 <= r.doc_id < 80) >= 18
+    assert quality.score_quality(docs.limit(0), labels).count() == 0
