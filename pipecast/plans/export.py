@@ -11,6 +11,7 @@ from pipecast.config import BacktestConfig
 from pipecast.operators import backtest as bt
 from pipecast.operators import cleaning
 from pipecast.operators import snapshots as snap
+from pipecast.plans.funnel import weekly_stage_snapshots
 from pipecast.session import new_work_path
 from pipecast.sources import read_export_lines, read_export_stages, table_path, write_table
 
@@ -32,6 +33,11 @@ def stage_alias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.stage_alias_report(export_stages(spark, data_dir))
 
 
+def stage_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal weeks where the export's stage file and the stage-change log disagree."""
+    return cleaning.stage_source_conflicts(export_stages(spark, data_dir), weekly_stage_snapshots(spark, data_dir))
+
+
 def attach_corrected_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each export line with its corrected stage from the stage file."""
     return _attached(spark, data_dir).select("line_id", "raw_stage", "stage")

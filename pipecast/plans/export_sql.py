@@ -1,5 +1,6 @@
 """Independent SQL (DuckDB dialect) for the export jobs of :mod:`pipecast.plans.export`."""
 
+from pipecast.plans.funnel_sql import FUNNEL_CTES
 from pipecast.plans.study_sql import HISTORY_CTES
 
 # Canonical stage of a raw export label.
@@ -102,6 +103,33 @@ SELECT sg_stage AS raw_stage, {_CANON.format(c='sg_stage')} AS canonical_stage,
 FROM movement_stages GROUP BY sg_stage
 """
 
+STAGE_SOURCE_CONFLICTS_SQL = FUNNEL_CTES + f"""
+, file_rows AS (
+    SELECT op_opportunity AS opportunity_name, {_date('dt_date')} AS upload_date, {_CANON.format(c='sg_stage')} AS stage
+    FROM movement_stages
+),
+compared AS (
+    SELECT coalesce(w.opportunity_name, f.opportunity_name) AS opportunity_name,
+           coalesce(w.snapshot_date, f.upload_date) AS upload_date, w.stage AS log_stage,
+           w.opportunity_name IS NOT NULL AS in_log, f.opportunity_name IS NOT NULL AS in_file, f.stage
+    FROM weekly w FULL JOIN (SELECT * FROM file_rows WHERE upload_date IS NOT NULL) f
+      ON f.opportunity_name = w.opportunity_name AND f.upload_date = w.snapshot_date
+),
+grouped AS (
+    SELECT opportunity_name, upload_date, log_stage, in_log, in_file,
+           coalesce(list_sort(list(DISTINCT stage) FILTER (stage IS NOT NULL)), []) AS file_stages
+    FROM compared GROUP BY ALL
+),
+judged AS (
+    SELECT *, CASE WHEN NOT in_log THEN 'not in log'
+                   WHEN NOT in_file AND log_stage NOT IN ('Won', 'Lost') THEN 'not in file'
+                   WHEN len(file_stages) > 1 THEN 'ambiguous'
+                   WHEN in_file AND file_stages <> [log_stage] THEN 'differs' END AS issue
+    FROM grouped
+)
+SELECT opportunity_name, upload_date, issue, file_stages, log_stage FROM judged WHERE issue IS NOT NULL
+"""
+
 ATTACH_CORRECTED_STAGES_SQL = EXPORT_CTES + "SELECT line_id, raw_stage, stage FROM attached"
 
 PSEUDONYM_MAP_SQL = EXPORT_CTES + "SELECT * FROM names"

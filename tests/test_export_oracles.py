@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 
 CASES = {
     "stage_alias_report": export_sql.STAGE_ALIAS_REPORT_SQL,
+    "stage_source_conflicts": export_sql.STAGE_SOURCE_CONFLICTS_SQL,
     "attach_corrected_stages": export_sql.ATTACH_CORRECTED_STAGES_SQL,
     "pseudonym_map": export_sql.PSEUDONYM_MAP_SQL,
     "typed_export_lines": export_sql.TYPED_EXPORT_LINES_SQL,

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pipecast.ml import forecast as fc
-from pipecast.operators import metrics
+from pipecast.operators import cleaning, metrics
 from pipecast.operators import snapshots as snap
 
 D0 = dt.date(2019, 1, 3)
@@ -81,3 +81,15 @@ def test_model_backtest(spark):
     assert first["n_months"] == 3 and first["n_quarters"] == 4
     assert [second[f"monthly_mae_{s}"] for s in fc.SERIES] == pytest.approx([500, 500, 0])
     assert [second[f"quarterly_mae_{s}"] for s in fc.SERIES] == pytest.approx([500, 500, 0])
+
+
+def test_each_conflict_of_stage_sources(spark):
+    file = [("a", "4.1.2018", "Closed Won"), ("b", "04.01.2018", "3. Discovery"), ("b", "4.1.2018", "2. Prospect"), ("c", "4.1.2018", "3. Discovery"),
+            ("d", "4.1.2018", None), ("e", "4.1.2018", "7. Closing"), ("e", "4.1.2018", "6. Final bid"), ("f", "31.2.2018", "3. Discovery")]
+    log = [("b", "2. Prospect"), ("c", "2. Prospect"), ("d", "Lost"), ("e", "6. Final bid"), ("f", "3. Discovery"), ("g", "Won")]
+    snapshots = spark.createDataFrame(log, "opportunity_name string, stage string").selectExpr("*", "DATE'2018-01-04' AS snapshot_date")
+    stages = spark.createDataFrame(file, "op_opportunity string, dt_date string, sg_stage string")
+    found = {r.opportunity_name: (r.issue, r.file_stages, r.log_stage) for r in cleaning.stage_source_conflicts(stages, snapshots).collect()}
+    assert found == {
+        "a": ("not in log", ["Won"], None), "b": ("ambiguous", ["2. Prospect", "3. Discovery"], "2. Prospect"),
+        "c": ("differs", ["3. Discovery"], "2. Prospect"), "d": ("differs", [], "Lost"), "f": ("not in file", [], "3. Discovery")}
