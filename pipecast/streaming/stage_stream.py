@@ -1,23 +1,19 @@
 """Streaming jobs over the stage-change log: the current stage per opportunity,
 and stage entries per week with a lateness bound.
 
-Both keep per-opportunity state with ``applyInPandasWithState``: the events of
-one opportunity (re-deliveries folded into the copy recorded first). The state
-of a key is bounded by that opportunity's number of stage changes, and every
-micro-batch emits new results only for the opportunities it touched.
+Both are streaming aggregations that keep the events of each opportunity as state
+(re-deliveries folded into the copy recorded first). The state of a key is bounded
+by that opportunity's number of stage changes, and every micro-batch emits new
+results only for the opportunities it touched.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from pipecast.functions import utc_date, week_monday
 from pipecast.sources import STAGE_EVENT_SCHEMA
@@ -31,32 +27,16 @@ from pipecast.streaming.common import (
     write_batch_version,
 )
 
-_STATE_SCHEMA = T.StructType([T.StructField("events", T.StringType())])
 _US = 1_000_000
 
 
-def _micros(ts) -> int:
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _merge_events(state, pdfs: Iterator[pd.DataFrame]) -> dict:
-    """Fold new rows into the stored events, keeping per event_id the copy recorded first."""
-    events = json.loads(state.get[0]) if state.exists else {}
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            key = str(int(r.event_id))
-            rec = {
-                "event_id": int(r.event_id),
-                "stage": r.stage,
-                "owner": None if pd.isna(r.owner) else r.owner,
-                "volume": None if pd.isna(r.volume) else str(r.volume),
-                "changed_at": _micros(r.changed_at),
-                "recorded_at": _micros(r.recorded_at),
-            }
-            old = events.get(key)
-            if old is None or rec["recorded_at"] < old["recorded_at"]:
-                events[key] = rec
-    return events
+def deal_events(events: DataFrame) -> DataFrame:
+    """Per opportunity, the array ``events`` of its distinct events; of the rows with one
+    event_id, it has the copy recorded first."""
+    row = F.struct("event_id", "recorded_at", "changed_at", "stage", "owner", "volume")
+    rows = events.groupBy("opportunity_name").agg(F.array_sort(F.collect_set(row)).alias("_rows"))
+    is_first = lambda e, i: (i == 0) | (F.get("_rows", i - 1)["event_id"] != e["event_id"])
+    return rows.select("opportunity_name", F.filter("_rows", is_first).alias("events"))
 
 
 _CURRENT_SCHEMA = T.StructType(
@@ -64,38 +44,26 @@ _CURRENT_SCHEMA = T.StructType(
         T.StructField("opportunity_name", T.StringType()),
         T.StructField("stage", T.StringType()),
         T.StructField("owner", T.StringType()),
-        T.StructField("volume", T.StringType()),
-        T.StructField("changed_at_us", T.LongType()),
+        T.StructField("volume", T.DecimalType(18, 2)),
+        T.StructField("changed_at", T.TimestampType()),
         T.StructField("event_id", T.LongType()),
         T.StructField("n_events", T.LongType()),
-        T.StructField("first_changed_at_us", T.LongType()),
+        T.StructField("first_changed_at", T.TimestampType()),
     ]
 )
 
 
-def _current_stage(key, pdfs, state):
-    events = _merge_events(state, pdfs)
-    state.update((json.dumps(events),))
-    latest = max(events.values(), key=lambda e: (e["changed_at"], e["event_id"]))
-    yield pd.DataFrame(
-        [
-            {
-                "opportunity_name": key[0],
-                "stage": latest["stage"],
-                "owner": latest["owner"],
-                "volume": latest["volume"],
-                "changed_at_us": latest["changed_at"],
-                "event_id": latest["event_id"],
-                "n_events": len(events),
-                "first_changed_at_us": min(e["changed_at"] for e in events.values()),
-            }
-        ]
-    )
-
-
 def current_stage_updates(events: DataFrame) -> DataFrame:
-    return events.groupBy("opportunity_name").applyInPandasWithState(
-        _current_stage, _CURRENT_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+    by_change = F.transform("events", lambda e: F.struct(*[e[c].alias(c) for c in ("changed_at", "event_id", "stage", "owner", "volume")]))
+    latest = deal_events(events).select(
+        "opportunity_name",
+        F.array_max(by_change).alias("_last"),
+        F.size("events").cast("long").alias("n_events"),
+        F.array_min("events.changed_at").alias("first_changed_at"),
+    )
+    return latest.select(
+        "opportunity_name", "_last.stage", "_last.owner", "_last.volume", "_last.changed_at", "_last.event_id",
+        "n_events", "first_changed_at",
     )
 
 
@@ -106,17 +74,7 @@ def run_current_stage_stream(spark: SparkSession, source: str, table: str, check
 
 
 def current_stage_table(spark: SparkSession, table: str) -> DataFrame:
-    view = latest_versions(spark, table, ["opportunity_name"], _CURRENT_SCHEMA)
-    return view.select(
-        "opportunity_name",
-        "stage",
-        "owner",
-        F.col("volume").cast("decimal(18,2)").alias("volume"),
-        F.timestamp_micros("changed_at_us").alias("changed_at"),
-        "event_id",
-        "n_events",
-        F.timestamp_micros("first_changed_at_us").alias("first_changed_at"),
-    )
+    return latest_versions(spark, table, ["opportunity_name"], _CURRENT_SCHEMA)
 
 
 _ENTRY_SCHEMA = T.StructType(
@@ -131,36 +89,33 @@ _ENTRY_SCHEMA = T.StructType(
 )
 
 
-def _entries_fn(late_after_us: int):
-    def fn(key, pdfs, state):
-        before = set(json.loads(state.get[0]).keys()) if state.exists else set()
-        events = _merge_events(state, pdfs)
-        state.update((json.dumps(events),))
-        rows = []
-        for k, e in events.items():
-            if k not in before and e["recorded_at"] - e["changed_at"] > late_after_us:
-                rows.append((key[0], "late", e["event_id"], e["stage"], e["changed_at"], e["recorded_at"]))
-        on_time = sorted(
-            (e for e in events.values() if e["recorded_at"] - e["changed_at"] <= late_after_us),
-            key=lambda e: (e["changed_at"], e["event_id"]),
-        )
-        prev = None
-        for e in on_time:
-            if prev is None or e["stage"] != prev:
-                rows.append((key[0], "entry", e["event_id"], e["stage"], e["changed_at"], e["recorded_at"]))
-            prev = e["stage"]
-        # An empty entry list still marks the opportunity as updated.
-        rows.append((key[0], "touched", None, None, None, None))
-        yield pd.DataFrame(rows, columns=[f.name for f in _ENTRY_SCHEMA.fields])
-
-    return fn
-
-
 def entry_updates(events: DataFrame, lateness: dt.timedelta) -> DataFrame:
+    """For each opportunity with new events, a row per stage entry and per late event so far."""
     late_us = int(lateness.total_seconds() * _US)
-    return events.groupBy("opportunity_name").applyInPandasWithState(
-        _entries_fn(late_us), _ENTRY_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    is_late = lambda e: F.unix_micros(e["recorded_at"]) - F.unix_micros(e["changed_at"]) > late_us
+    by_change = F.transform("events", lambda e: F.struct(*[e[c].alias(c) for c in ("changed_at", "event_id", "stage", "recorded_at")]))
+    deals = deal_events(events).select("opportunity_name", by_change.alias("_all")).select(
+        "opportunity_name",
+        F.filter("_all", is_late).alias("_late"),
+        F.array_sort(F.filter("_all", lambda e: ~is_late(e))).alias("_on_time"),
+    )
+    is_entry = lambda e, i: (i == 0) | (F.get("_on_time", i - 1)["stage"] != e["stage"])
+
+    def row(kind: str, e: F.Column | None = None) -> F.Column:
+        values = (
+            [F.lit(None).cast(t) for t in ("long", "string", "long", "long")] if e is None
+            else [e["event_id"], e["stage"], F.unix_micros(e["changed_at"]), F.unix_micros(e["recorded_at"])]
+        )
+        names = ("event_id", "stage", "changed_at_us", "recorded_at_us")
+        return F.struct(F.lit(kind).alias("kind"), *[v.alias(n) for v, n in zip(values, names)])
+
+    rows = F.concat(
+        F.transform("_late", lambda e: row("late", e)),
+        F.transform(F.filter("_on_time", is_entry), lambda e: row("entry", e)),
+        # An empty entry list still marks the opportunity as updated.
+        F.array(row("touched")),
     )
+    return deals.select("opportunity_name", F.inline(rows))
 
 
 def _weekly(entries: DataFrame) -> DataFrame:
@@ -210,7 +165,7 @@ def run_weekly_entries_stream(
                 )
         df.unpersist()
 
-    run_until_caught_up(start(entry_updates(stream, lateness), checkpoint, on_batch, mode="append"))
+    run_until_caught_up(start(entry_updates(stream, lateness), checkpoint, on_batch))
 
 
 def _week_cut(closed_before_us: int) -> dt.date:
@@ -262,4 +217,6 @@ def weekly_entries(spark: SparkSession, out: str) -> DataFrame:
 
 
 def late_events(spark: SparkSession, out: str) -> DataFrame:
-    return all_versions(spark, f"{out}/late_events", _ENTRY_SCHEMA)
+    """Events recorded too late to count, each once."""
+    schema = T.StructType([f for f in _ENTRY_SCHEMA.fields if f.name != "kind"])
+    return latest_versions(spark, f"{out}/late_events", ["opportunity_name", "event_id"], schema)
