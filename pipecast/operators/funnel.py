@@ -30,8 +30,10 @@ EVENT_COLUMNS = ("event_id", "opportunity_name", "stage", "owner", "industry", "
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id: the copy recorded first (re-deliveries repeat the id)."""
     cols = [c for c in EVENT_COLUMNS if c in events.columns]
+    # Few rows share an id, so they are shuffled before they are sorted: a task then sorts
+    # one shuffle partition, not all it has read.
     return (
-        events.groupBy("event_id")
+        events.select(*cols).repartition("event_id").groupBy("event_id")
         .agg(F.min_by(F.struct(*cols), F.struct("recorded_at", *[c for c in cols if c != "recorded_at"])).alias("_e"))
         .select("_e.*")
     )
@@ -276,16 +278,13 @@ def stage_dwell_weeks(weekly: DataFrame, tiers: DataFrame) -> DataFrame:
     running spell of a deal is left out). Reports the number of completed spells
     and the mean and median number of weeks per (tier, stage).
     """
+    # Only the first week of each spell is sorted; the weeks between are counted by date.
+    starts = weekly.filter(F.col("previous_stage").isNull() | (F.col("previous_stage") != F.col("stage")))
     w = Window.partitionBy("opportunity_name").orderBy("snapshot_date")
-    changed = (F.col("previous_stage").isNull() | (F.col("previous_stage") != F.col("stage"))).cast("int")
-    spells = weekly.withColumn("_spell", F.sum(changed).over(w))
-    per_spell = spells.groupBy("opportunity_name", "_spell").agg(
-        F.first("stage").alias("stage"), F.count(F.lit(1)).alias("weeks")
-    )
-    last = spells.groupBy("opportunity_name").agg(F.max("_spell").alias("_last"))
+    spells = starts.select("opportunity_name", "stage", "snapshot_date", F.lead("snapshot_date").over(w).alias("_next"))
     done = (
-        per_spell.join(last, "opportunity_name")
-        .filter((F.col("_spell") < F.col("_last")) & F.col("stage").isin(*config.OPEN_STAGES))
+        spells.filter(F.col("_next").isNotNull() & F.col("stage").isin(*config.OPEN_STAGES))
+        .withColumn("weeks", (F.datediff("_next", "snapshot_date") / 7).cast("long"))
         .join(tiers.select("opportunity_name", "tier"), "opportunity_name", "left")
     )
     return done.groupBy("tier", "stage").agg(

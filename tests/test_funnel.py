@@ -87,3 +87,12 @@ def test_waterfall_adds_up(spark, odd_dir):
     for before, row in zip(rows, rows[1:]):
         assert row.opening == before.closing
         assert row.closing == row.opening + row.new_value + row.reopened + row.revalued - row.won - row.lost
+
+
+def test_dwell_sorts_only_the_first_week_of_each_spell(spark):
+    weeks = [("a", "2021-01-07", None, "1. Marketing"), ("a", "2021-01-14", "1. Marketing", "1. Marketing"), ("a", "2021-01-21", "1. Marketing", "Won")]
+    weekly = spark.createDataFrame(weeks, "opportunity_name string, day string, previous_stage string, stage string").selectExpr("*", "date(day) snapshot_date")
+    dwell = funnel_ops.stage_dwell_weeks(weekly, spark.createDataFrame([("a", "best")], "opportunity_name string, tier string"))
+    assert [tuple(r) for r in dwell.collect()] == [("best", "1. Marketing", 1, 2.0, 2.0)]
+    sorted_rows = dwell._jdf.queryExecution().optimizedPlan().toString().split("Window [", 1)[1]
+    assert any("Filter" in line and "previous_stage" in line for line in sorted_rows.splitlines())
