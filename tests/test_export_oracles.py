@@ -34,3 +34,11 @@ def test_clean_row_labels_unique(spark, odd_dir):
     table = export.cleaned_export_table(spark, odd_dir)
     assert table.count() == table.select("row_label").distinct().count()
     assert table.columns[0] == "row_label"
+
+
+def test_contents_are_dealt_out_before_they_are_compared(spark):
+    from pipecast.operators import cleaning
+    from pipecast.sources import EXPORT_LINE_SCHEMA
+
+    report = cleaning.duplicate_line_report(spark.createDataFrame([], EXPORT_LINE_SCHEMA))
+    assert "RepartitionByExpression [dt_date" in report._jdf.queryExecution().optimizedPlan().toString()
