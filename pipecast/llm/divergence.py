@@ -18,13 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pipecast.llm.blocks import Block, blocks, mix, span_hash, totals
+from pipecast.operators.joins import broadcast_if_small
+from pipecast.session import new_work_path
+from pipecast.sources import write_table
 
 #: Common words per language.
 N_COMMON = 100
-#: A language needs this share of all texts to have references, so at most 100 languages have some.
-LANGUAGE_SHARE = 0.01
-#: Texts that begin a group of copies as large as this share of all texts count once in the references.
-COPIES_SHARE = 0.0001
+#: Groups of copies up to this number go to every task; more of them meet their texts in a shuffle.
+MOST_GROUPS_SENT = 1_000_000
 #: Texts with fewer characters or words than these aren't judged by them.
 LEAST_CHARS, LEAST_WORDS = 200, 50
 #: Distances from which a text is rejected.
@@ -155,48 +156,55 @@ def _codes(block: Block, languages: list[str]) -> np.ndarray:
     return np.array([number.get(name, -1) for name in block.batch.column("lang").to_pylist()], np.int64)
 
 
+def _with_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` (text, lang), each with the size of its group of copies; null if it has none."""
+    kept = {name: docs.schema[name].dataType.simpleString() for name in ("text", "lang")}
+
+    def keyed(block: Block) -> dict:
+        return {"key": _least_window(block), **{name: block.batch.column(name) for name in kept}}
+
+    texts = _per_block(docs.select(*kept), keyed, "key long, " + ", ".join(f"{name} {kind}" for name, kind in kept.items()))
+    groups = texts.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1")
+    groups = write_table(groups, new_work_path(docs.sparkSession, "text_copies"))
+    return texts.join(broadcast_if_small(groups, MOST_GROUPS_SENT), "key", "left").drop("key")
+
+
 def learn_references(docs: DataFrame) -> dict[str, Reference]:
-    """References of every language that has a hundredth of ``docs`` (text, lang) or more.
+    """References of every language in ``docs`` (text, lang) that has a text long enough to be judged.
 
-    Each text counts alike, whatever its length; a large group of copies counts as one text.
+    Each text counts alike, whatever its length; a group of copies counts as one text. A
+    language's references take about 3 KB, so all of them fit into every task.
     """
-    docs = docs.select("text", "lang")
-    total = docs.count()
-    shares = docs.groupBy("lang").count().where(F.col("lang").isNotNull() & (F.col("count") >= LANGUAGE_SHARE * total))
-    languages = sorted(r["lang"] for r in shares.collect())
-    keys = _per_block(docs, lambda block: {"key": _least_window(block)}, "key long")
-    copied = keys.groupBy("key").count().where(f"count > 1 and count >= {COPIES_SHARE * total}").orderBy("key").collect()
-    copied, copies = np.array([r["key"] for r in copied], np.int64), np.array([r["count"] for r in copied], np.int64)
+    languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect() if r["lang"] is not None)
+    docs = _with_copies(docs.where(F.col("lang").isNotNull()))
 
     def weights(block: Block) -> np.ndarray:
         """What each text adds to its language, in parts."""
-        keys = _least_window(block)
-        at = np.searchsorted(copied, keys)
-        known = np.concatenate([copied, [0]])[at] == keys
-        return PARTS // np.where(known & (at < len(copied)), np.concatenate([copies, [1]])[at], 1)
+        return PARTS // block.batch.column("copies").fill_null(1).to_numpy(zero_copy_only=False)
 
     def word_weights(block: Block) -> dict:
         words, owner, _ = block.words()
         code, weight = _codes(block, languages), weights(block)
         once = np.unique(_of_text(words, owner), return_index=True)[1]
-        once = once[code[owner[once]] >= 0]
         words, code, weight = words[once], code[owner[once]], weight[owner[once]]
         _, one, group = np.unique(_of_text(words, code), return_index=True, return_inverse=True)
         return {"lang": code[one], "word": words[one].view(np.int64), "weight": np.bincount(group, weight, len(one)).astype(np.int64)}
 
     common = _per_block(docs, word_weights, "lang long, word long, weight long").groupBy("lang", "word").agg(F.sum("weight").alias("weight"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("weight"), "word"))
-    common = common.withColumn("rank", rank).where(F.col("rank") <= N_COMMON).collect()
-    listed = [np.sort(np.array([r["word"] for r in common if r["lang"] == k], np.int64).view(np.uint64)) for k in range(len(languages))]
+    listed = [[] for _ in languages]
+    for r in common.withColumn("rank", rank).where(F.col("rank") <= N_COMMON).collect():
+        listed[r["lang"]].append(r["word"])
+    listed = [np.sort(np.array(words, np.int64).view(np.uint64)) for words in listed]
 
     def share_sums(block: Block) -> dict:
         words, owner, first = block.words()
         code, weight, classes = _codes(block, languages), weights(block), class_shares(block)
         long = (np.diff(first) >= LEAST_WORDS) & (_n_chars(block) >= LEAST_CHARS)
         out = {"lang": [], "place": [], "parts": []}
-        for k, common in enumerate(listed):
+        for k in np.unique(code[long]).tolist():
             of = long & (code == k)
-            shares = np.hstack([np.ones((of.sum(), 1)), classes[of], _word_shares_of(of, words, owner, common)])
+            shares = np.hstack([np.ones((of.sum(), 1)), classes[of], _word_shares_of(of, words, owner, listed[k])])
             out["parts"] += np.rint(shares * weight[of][:, None]).sum(axis=0).astype(np.int64).tolist()
             out["place"] += range(shares.shape[1])
             out["lang"] += [k] * shares.shape[1]
@@ -244,10 +252,11 @@ def distances(block: Block, references: dict[str, Reference]) -> tuple[np.ndarra
         at = np.flatnonzero(texts)[nearer]
         found[:, at], excess[at] = new[:, nearer], over[nearer]
 
-    for k, reference in enumerate(references.values()):
-        compare(code == k, reference)
+    listed = list(references.values())
+    for k in np.unique(code[code >= 0]).tolist():
+        compare(code == k, listed[k])
     far = (excess >= 1) & ((code >= 0) | unknown)
-    for reference in references.values():
+    for reference in listed if far.any() else []:
         compare(far, reference)
     return found[0], found[1]
 
@@ -261,9 +270,8 @@ def judge_texts(docs: DataFrame) -> DataFrame:
     word_distance; and kept. Other columns are left out.
 
     A null or empty text has no words and fails. Where the language is null, or the text is
-    far from it, the nearest language counts. A language with under a hundredth of all texts
-    has no references, so that only the plain rules apply to its texts. Repeated rows are
-    judged alike; an empty table stays empty.
+    far from it, the nearest language counts. However few texts a language has, they are its
+    references. Repeated rows are judged alike; an empty table stays empty.
     """
     references = learn_references(docs)
 

@@ -132,4 +132,20 @@ def test_texts_unlike_their_language_are_rejected(spark):
     rare = [(4000, sentence(10, 300).upper(), "cc")]
     found = {r.doc_id: r for r in divergence.judge_texts(spark.createDataFrame(good + bad + rare, "doc_id long, text string, lang string")).collect()}
     assert {i for i, r in found.items() if not r.kept} == {i for i, _, _ in bad}
-    assert found[4000].char_distance is None  # too rare a language to have references
+    assert found[4000].char_distance == found[4000].word_distance == 0  # the only text of its language
+
+
+def test_rare_languages_have_references_and_small_groups_of_copies_count_once(spark):
+    """Made-up words: the language "cc" has under a hundredth of all texts, and most of those are two copied ones."""
+    rng = random.Random(5)
+    write = lambda seed: " ".join(rng.choices(sentence(seed, 300).split(), k=200))
+    copied = [write(7).upper() for _ in range(2)]
+    rare = [(i, write(6), "cc") for i in range(12)] + [(100 + i, text, "cc") for i, text in enumerate(copied * 12)]
+    docs = spark.createDataFrame([*rare, *((1000 + i, write(8), "aa") for i in range(4000))], "doc_id long, text string, lang string")
+    references = divergence.learn_references(docs)
+    assert set(references) == {"aa", "cc"}
+    upper = references["cc"].class_shares[8]
+    assert 0.1 < upper < 0.15  # two of 14 different texts are in capitals, four fifths of whose characters are letters
+    found = {r.doc_id: r for r in divergence.judge_texts(docs).where("doc_id < 1000").collect()}
+    assert all(r.char_distance is not None for r in found.values())
+    assert all(found[i].kept for i in range(12)) and not found[100].kept
