@@ -1,10 +1,11 @@
 """Streaming jobs over the stage-change log: the current stage per opportunity,
 and stage entries per week with a lateness bound.
 
-Both are streaming aggregations that keep the events of each opportunity as state
-(re-deliveries folded into the copy recorded first). The state of a key is bounded
-by that opportunity's number of stage changes, and every micro-batch emits new
-results only for the opportunities it touched.
+The current stages are merged, on reading, from the distinct events that each micro-batch
+has written, so no state is kept besides the source's progress. The weekly entries are a
+streaming aggregation that keeps the events of each opportunity as state (re-deliveries
+folded into the copy recorded first), and every micro-batch emits new results only for
+the opportunities it touched.
 """
 
 from __future__ import annotations
@@ -39,42 +40,39 @@ def deal_events(events: DataFrame) -> DataFrame:
     return rows.select("opportunity_name", F.filter("_rows", is_first).alias("events"))
 
 
-_CURRENT_SCHEMA = T.StructType(
-    [
-        T.StructField("opportunity_name", T.StringType()),
-        T.StructField("stage", T.StringType()),
-        T.StructField("owner", T.StringType()),
-        T.StructField("volume", T.DecimalType(18, 2)),
-        T.StructField("changed_at", T.TimestampType()),
-        T.StructField("event_id", T.LongType()),
-        T.StructField("n_events", T.LongType()),
-        T.StructField("first_changed_at", T.TimestampType()),
-    ]
-)
+_EVENT_COLUMNS = ["recorded_at", "changed_at", "stage", "owner", "volume"]
 
 
-def current_stage_updates(events: DataFrame) -> DataFrame:
-    by_change = F.transform("events", lambda e: F.struct(*[e[c].alias(c) for c in ("changed_at", "event_id", "stage", "owner", "volume")]))
-    latest = deal_events(events).select(
-        "opportunity_name",
-        F.array_max(by_change).alias("_last"),
-        F.size("events").cast("long").alias("n_events"),
-        F.array_min("events.changed_at").alias("first_changed_at"),
-    )
-    return latest.select(
+def merge_events(parts: DataFrame) -> DataFrame:
+    """Each opportunity's distinct events; of the rows with one event_id, the copy recorded first."""
+    # Dealt out by opportunity, so that what follows per opportunity needs no other shuffle.
+    dealt = parts.select("opportunity_name", "event_id", *_EVENT_COLUMNS).repartition("opportunity_name")
+    first = dealt.groupBy("opportunity_name", "event_id").agg(F.min(F.struct(*_EVENT_COLUMNS)).alias("_first"))
+    return first.select("opportunity_name", "event_id", "_first.*")
+
+
+def current_stages(events: DataFrame) -> DataFrame:
+    """Per opportunity, its latest change by (changed_at, event_id) among distinct events, their number and the first change."""
+    last = F.max(F.struct("changed_at", "event_id", "stage", "owner", "volume")).alias("_last")
+    deals = events.groupBy("opportunity_name").agg(last, F.count("*").alias("n_events"), F.min("changed_at").alias("first_changed_at"))
+    return deals.select(
         "opportunity_name", "_last.stage", "_last.owner", "_last.volume", "_last.changed_at", "_last.event_id",
         "n_events", "first_changed_at",
     )
 
 
 def run_current_stage_stream(spark: SparkSession, source: str, table: str, checkpoint: str, files_per_trigger: int | None = None) -> None:
-    """Bring the current-stage table up to date with every event file in ``source``."""
+    """Bring the current-stage table up to date with every event file in ``source``.
+
+    Each micro-batch adds its distinct events as a part of the table; reading merges the parts.
+    """
     stream = file_stream(spark, source, STAGE_EVENT_SCHEMA, files_per_trigger=files_per_trigger)
-    run_until_caught_up(start(current_stage_updates(stream), checkpoint, lambda df, bid: write_batch_version(df, table, bid)))
+    run_until_caught_up(start(stream, checkpoint, lambda df, bid: write_batch_version(merge_events(df), table, bid), mode="append"))
 
 
 def current_stage_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_versions(spark, table, ["opportunity_name"], _CURRENT_SCHEMA)
+    schema = merge_events(spark.createDataFrame([], STAGE_EVENT_SCHEMA)).schema
+    return current_stages(merge_events(all_versions(spark, table, schema)))
 
 
 _ENTRY_SCHEMA = T.StructType(
