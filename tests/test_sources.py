@@ -97,3 +97,12 @@ def test_snapshot_files_may_leave_the_row_label_without_a_header(spark, tmp_path
     (tmp_path / "snapshots.csv").write_text(f",{','.join(names)}\n17,2021-02-11,GEN-1{',' * (len(names) - 2)}\n")
     row = read_snapshots(spark, str(tmp_path), fmt="csv", labelled=False).collect()[0]
     assert (row.row_label, row.upload_date, row.opportunity_name, row.stage) == (17, dt.date(2021, 2, 11), "GEN-1", None)
+
+
+def test_wide_export_files_are_read_whole(spark, tmp_path):
+    headers = [f"Remark {i}" for i in range(200)] + list(config.EXPORT_HEADERS.values())
+    _file(tmp_path, "wide.csv", headers, [str(i) for i in range(len(headers))])
+    (tmp_path / "empty.csv").write_text("")
+    rows = read_export_files(spark, str(tmp_path))
+    assert [tuple(r) for r in rows.collect()] == [("wide.csv", *(str(200 + i) for i in range(len(config.EXPORT_HEADERS))))]
+    assert "Arrow" not in rows._jdf.queryExecution().executedPlan().toString()  # rows don't pass through Python
