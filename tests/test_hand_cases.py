@@ -93,3 +93,13 @@ def test_each_conflict_of_stage_sources(spark):
     assert found == {
         "a": ("not in log", ["Won"], None), "b": ("ambiguous", ["2. Prospect", "3. Discovery"], "2. Prospect"),
         "c": ("differs", ["3. Discovery"], "2. Prospect"), "d": ("differs", [], "Lost"), "f": ("not in file", [], "3. Discovery")}
+
+
+def test_large_exports_are_dealt_into_more_parts(spark, monkeypatch):
+    from pipecast.operators import cleaning
+
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    lines = spark.range(1000).selectExpr("id", "id % 300 AS deal")
+    dealt = cleaning.by_opportunity(lines, "deal")
+    assert dealt.rdd.getNumPartitions() == 101
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
