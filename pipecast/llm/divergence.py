@@ -176,7 +176,7 @@ def learn_references(docs: DataFrame) -> dict[str, Reference]:
     language's references take about 3 KB, so all of them fit into every task.
     """
     languages = sorted(r["lang"] for r in docs.select("lang").distinct().collect() if r["lang"] is not None)
-    docs = _with_copies(docs.where(F.col("lang").isNotNull()))
+    docs = _with_copies(docs).where(F.col("lang").isNotNull())
 
     def weights(block: Block) -> np.ndarray:
         """What each text adds to its language, in parts."""
