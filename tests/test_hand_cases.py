@@ -103,3 +103,13 @@ def test_large_exports_are_dealt_into_more_parts(spark, monkeypatch):
     dealt = cleaning.by_opportunity(lines, "deal")
     assert dealt.rdd.getNumPartitions() == 101
     assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+
+
+def test_history_of_dealt_lines_needs_no_second_shuffle(spark):
+    from pipecast.operators import cleaning
+    from pipecast.operators import snapshots as snap
+    from pipecast.sources import SNAPSHOT_SCHEMA
+
+    lines = cleaning.by_opportunity(spark.createDataFrame([], SNAPSHOT_SCHEMA), "opportunity_name")
+    history = snap.annotate_history(snap.rollup_snapshots(lines, with_product_counts=False))
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
