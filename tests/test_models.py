@@ -108,3 +108,44 @@ def test_logistic_matches_direct_solve(spark):
     grad_b0 = np.sum(w * (p - y))
     assert np.max(np.abs(grad_beta)) < 1e-4 * n
     assert abs(grad_b0) < 1e-4 * n
+
+
+def _coded_rows(spark, n, levels):
+    """Made-up training rows with one categorical feature and one number."""
+    rng = np.random.default_rng(3)
+    cat, x = rng.integers(-1, levels, n), rng.random(n)
+    y = (x + 0.1 * (cat % 3) + 0.2 * rng.normal(size=n) > 0.6).astype(int)
+    rows = [(i, f"deal {i}", [int(c)], [float(v)], int(t)) for i, (c, v, t) in enumerate(zip(cat, x, y))]
+    df = spark.createDataFrame(rows, "row_id long, opportunity_name string, cat_codes array<int>, num_values array<double>, label int")
+    return df, cat, x, y
+
+
+def test_a_grid_of_penalties_shares_its_jobs_and_is_optimal(spark):
+    from pipecast.ml.penalties import fit_penalties
+
+    df, cat, x, y = _coded_rows(spark, 200, 5)
+    penalties = [(c / 10, pen) for c in range(1, 11) for pen in (False, True)]
+    spark.sparkContext.setJobGroup("penalties", "penalties")
+    fitted = fit_penalties(df, penalties, 5)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("penalties"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 5 * len(penalties)
+    dense = np.column_stack([*[(cat == k).astype(float) for k in range(5)], x])
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    for (c, pen), network in zip(penalties, fitted):
+        beta, b0 = network.params[0][:, 0], network.params[1][0]
+        delta = w * (1 / (1 + np.exp(-(dense @ beta + b0))) - y)
+        assert np.max(np.abs(dense.T @ delta + beta / c)) < 1e-4
+        assert abs(delta.sum() + (b0 / c if pen else 0)) < 1e-4
+
+
+def test_networks_do_not_widen_with_levels_that_they_never_saw(spark):
+    df, cat, _, _ = _coded_rows(spark, 400, 300)
+    (fitted,) = neural.fit_networks(df, [neural.NetworkSpec(hidden=(3,), max_iter=3)], 300, max_fit_rows=40)
+    assert len(fitted.params[0]) == len(fitted.levels) + 1 < 100
+    scored = {r["row_id"]: r["probability"] for r in neural.score_networks(df, [("nn", fitted)]).collect()}
+    assert len(scored) == 400
+    # A level without weights counts as none.
+    unseen = next(i for i, c in enumerate(cat) if c >= 0 and c not in fitted.levels)
+    none = neural.score_networks(df.where(f"row_id = {unseen}").selectExpr("row_id", "array(-1) cat_codes", "num_values"), [("nn", fitted)])
+    assert none.first()["probability"] == pytest.approx(scored[unseen])
