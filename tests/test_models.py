@@ -149,3 +149,15 @@ def test_networks_do_not_widen_with_levels_that_they_never_saw(spark):
     unseen = next(i for i, c in enumerate(cat) if c >= 0 and c not in fitted.levels)
     none = neural.score_networks(df.where(f"row_id = {unseen}").selectExpr("row_id", "array(-1) cat_codes", "num_values"), [("nn", fitted)])
     assert none.first()["probability"] == pytest.approx(scored[unseen])
+
+
+def test_best_models_take_the_earlier_entry_on_ties_and_never_a_missing_value(spark):
+    from pipecast.ml.grid import best_models
+
+    # A made-up leaderboard.
+    board = spark.createDataFrame(
+        [("a", "neural", 0, None, 5.0, 1.0), ("b", "neural", 1, 0.8, 4.0, None), ("c", "neural", 2, 0.8, 4.0, 2.0)],
+        "model_id string, family string, grid_pos int, auc double, quarterly_mae_weighted double, quarterly_mae_unweighted double",
+    ).selectExpr("*", "model_id description")
+    got = {r["criterion"]: r["model_id"] for r in best_models(board).collect()}
+    assert got == {"auc": "b", "quarterly_mae_weighted": "b", "quarterly_mae_unweighted": "a"}
