@@ -83,6 +83,23 @@ def test_model_backtest(spark):
     assert [second[f"quarterly_mae_{s}"] for s in fc.SERIES] == pytest.approx([500, 500, 0])
 
 
+def test_model_backtest_sums_the_revenue_of_shared_rows_once(spark):
+    rows = [("A", D0, Decimal("1000"), 0.25, 28, 0.8, 35), ("B", D0, Decimal("500"), 0.5, None, 0.4, 14), ("A", _day(1), None, 0.5, 14, 0.5, 14)]
+    scored = spark.createDataFrame(
+        rows,
+        "opportunity_name string, upload_date date, volume decimal(28,2), "
+        "stage_probability double, expected_closing int, probability double, predicted_days int",
+    )
+    forecast = scored.selectExpr("explode(array('m', 'n')) AS model_id", "*")
+    won = spark.createDataFrame(
+        [("A", dt.date(2019, 1, 24), Decimal("1000")), ("B", dt.date(2019, 1, 25), Decimal("7")), ("C", D0, Decimal("1"))],
+        "opportunity_name string, upload_date date, volume decimal(28,2)",
+    )
+    each, once = fc.model_backtest(forecast, won), fc.model_backtest(forecast, won, scored=scored)
+    assert sorted(map(tuple, once.collect())) == sorted(map(tuple, each.collect()))
+    assert once.count() == 4
+
+
 def test_each_conflict_of_stage_sources(spark):
     file = [("a", "4.1.2018", "Closed Won"), ("b", "04.01.2018", "3. Discovery"), ("b", "4.1.2018", "2. Prospect"), ("c", "4.1.2018", "3. Discovery"),
             ("d", "4.1.2018", None), ("e", "4.1.2018", "7. Closing"), ("e", "4.1.2018", "6. Final bid"), ("f", "31.2.2018", "3. Discovery")]

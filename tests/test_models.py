@@ -139,6 +139,22 @@ def test_a_grid_of_penalties_shares_its_jobs_and_is_optimal(spark):
         assert abs(delta.sum() + (b0 / c if pen else 0)) < 1e-4
 
 
+def test_logistic_fits_take_few_steps_when_features_depend_on_each_other(spark):
+    from pipecast.ml.penalties import fit_penalties
+
+    # Made-up rows: six numbers that nearly agree, as counts of products sold together do.
+    rng = np.random.default_rng(5)
+    base = rng.random(300)
+    x = 0.9 + 0.1 * (base[:, None] + 0.05 * rng.normal(size=(300, 6)))
+    rows = [([int(c)], [float(v) for v in r], int(t)) for c, r, t in zip(rng.integers(-1, 4, 300), x, base > 0.5)]
+    df = spark.createDataFrame(rows, "cat_codes array<int>, num_values array<double>, label int")
+    spark.sparkContext.setJobGroup("dependent", "dependent")
+    fit_penalties(df, [(100.0, False)], 4)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("dependent"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 40
+
+
 def test_networks_do_not_widen_with_levels_that_they_never_saw(spark):
     df, cat, _, _ = _coded_rows(spark, 400, 300)
     (fitted,) = neural.fit_networks(df, [neural.NetworkSpec(hidden=(3,), max_iter=3)], 300, max_fit_rows=40)
