@@ -130,3 +130,22 @@ def test_history_of_dealt_lines_needs_no_second_shuffle(spark):
     lines = cleaning.by_opportunity(spark.createDataFrame([], SNAPSHOT_SCHEMA), "opportunity_name")
     history = snap.annotate_history(snap.rollup_snapshots(lines, with_product_counts=False))
     assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_stage_rows_are_dealt_like_the_lines_they_join(spark, monkeypatch):
+    from pipecast import config
+    from pipecast.operators import cleaning
+
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    text = ", ".join(f"CAST(id % 7 AS STRING) AS {c}" for c, _ in config.EXPORT_COLUMNS if c != "stage")
+    lines = spark.range(1000).selectExpr("id AS line_id", *text.split(", "))
+    stages = spark.createDataFrame([("1", "1", "2. Prospect")], "dt_date string, op_opportunity string, sg_stage string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with stage files that are too large to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = cleaning.typed_clean_rows(lines, stages)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 2 and all(", 101)" in line for line in shuffles)
